@@ -60,21 +60,22 @@ def reading_candidates(messages: DataFrame) -> DataFrame:
             .where(F.col("reading_time").isNotNull() & F.col("value").isNotNull()))
 
 
-def readings_long(messages: DataFrame) -> DataFrame:
+def readings_long(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The typed readings table: one row per (name, metric, reading_time).
 
     When several messages carry the same reading, the one published last wins
     (then the greatest offset, then the later record and entry). The reduction is
     an aggregate, so it combines map-side before the shuffle and a hot sensor's
-    copies never gather in one task.
+    copies never gather in one task. ``extra`` adds columns of the winning record
+    (such as ``coordinates``).
     """
+    extra = extra or []
     c = reading_candidates(messages)
     order = F.struct("published_at", "msg_offset", "topic_partition", "record_index", "entry_index")
     won = (c.groupBy("name", "metric", "reading_time")
-           .agg(F.max_by(F.struct("value", "units", "type"), order).alias("w")))
+           .agg(F.max_by(F.struct("value", "units", "type", *extra), order).alias("w")))
     return won.select("name", "metric", "reading_time",
-                      F.col("w")["value"].alias("value"), F.col("w")["units"].alias("units"),
-                      F.col("w")["type"].alias("type"))
+                      *[F.col("w")[c].alias(c) for c in ["value", "units", "type", *extra]])
 
 
 def first_arrival_readings(messages: DataFrame) -> DataFrame:

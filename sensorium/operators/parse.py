@@ -117,9 +117,10 @@ def metric_entries(records: DataFrame, keep: list[str]) -> DataFrame:
         lambda e: F.struct(e["key"].alias("metric"), F.from_json(e["value"], METRIC_SCHEMA).alias("body")))
     df = (records.select(*keep, F.col("record_index"),
                          F.col("record")["name"].alias("name"), F.col("record")["type"].alias("type"),
+                         F.col("record")["geom"]["coordinates"].alias("coordinates"),
                          F.explode_outer(bodies).alias("m"))
           .where(F.col("m").isNotNull()))
-    return df.select(*keep, "record_index", "name", "type",
+    return df.select(*keep, "record_index", "name", "type", "coordinates",
                      F.col("m")["metric"].alias("metric"),
                      F.col("m")["body"]["meta"]["units"].alias("units"),
                      F.col("m")["body"]["data"].alias("series"))
@@ -127,7 +128,7 @@ def metric_entries(records: DataFrame, keep: list[str]) -> DataFrame:
 
 def series_entries(metrics: DataFrame, keep: list[str]) -> DataFrame:
     """One row per series entry: ``entry_index``, ``time_key`` and ``reading`` (number text)."""
-    return (metrics.select(*keep, "record_index", "name", "type", "metric", "units",
+    return (metrics.select(*keep, "record_index", "name", "type", "coordinates", "metric", "units",
                            F.posexplode_outer(F.col("series")).alias("entry_index", "time_key", "reading"))
             .where(F.col("entry_index").isNotNull()))
 
