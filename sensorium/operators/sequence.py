@@ -54,15 +54,23 @@ def _chunked(df: DataFrame, seq: str, chunk_rows: int) -> DataFrame:
 
 
 def rolling_previous(df: DataFrame, keys: list[str], value: str, n: int, seq: str = "_seq",
-                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int | None = None) -> DataFrame:
     """Count, mean and sample stddev of ``value`` over the ``n`` rows before each row.
 
-    Adds ``hist_n``, ``hist_mean`` and ``hist_sd``. The last ``n`` rows of every
-    chunk are copied into the next chunk as context and dropped afterwards.
+    Adds ``hist_n``, ``hist_mean`` and ``hist_sd``. Every row is also copied, as
+    context, into each later chunk whose first ``n`` predecessors include it
+    (the next chunk only, when chunks are longer than ``n``); context rows are
+    dropped after the window.
     """
+    chunk_rows = chunk_rows or CHUNK_ROWS
+    reach = -(-n // chunk_rows)
     base = _chunked(df, seq, chunk_rows).withColumn("_ctx", F.lit(False))
-    tail = (base.where((F.col(seq) - 1) % F.lit(chunk_rows) >= F.lit(chunk_rows - n))
-            .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_ctx", F.lit(True)))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(reach)))
+    tail = (base.where((F.col(seq) - 1) % F.lit(chunk_rows) >= F.lit(max(chunk_rows - n, 0)))
+            .withColumn("_ahead", ahead)
+            .withColumn("_chunk", F.col("_chunk") + F.col("_ahead"))
+            .where(F.col(seq) >= F.col("_chunk") * F.lit(chunk_rows) + 1 - F.lit(n))
+            .drop("_ahead").withColumn("_ctx", F.lit(True)))
     both = base.unionByName(tail)
     w = Window.partitionBy(*keys, "_chunk").orderBy(seq).rowsBetween(-n, -1)
     stats = (both.withColumn("hist_n", F.count(value).over(w))
@@ -72,13 +80,13 @@ def rolling_previous(df: DataFrame, keys: list[str], value: str, n: int, seq: st
 
 
 def run_ids(df: DataFrame, keys: list[str], starts: Column, seq: str = "_seq", run: str = "_run",
-            chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+            chunk_rows: int | None = None) -> DataFrame:
     """Add ``run``: the number of run starts up to and including each row, within the key.
 
     Rows with equal ``run`` form one run (an island); aggregate them by
     (keys, run), which combines map-side however long a run is.
     """
-    base = _chunked(df, seq, chunk_rows).withColumn("_start", starts.cast("long"))
+    base = _chunked(df, seq, chunk_rows or CHUNK_ROWS).withColumn("_start", starts.cast("long"))
     inside = Window.partitionBy(*keys, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding,
                                                                           Window.currentRow)
     base = base.withColumn("_cum", F.sum("_start").over(inside))
