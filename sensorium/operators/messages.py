@@ -18,6 +18,18 @@ from sensorium.schema import DECLARED_METRICS, FLAT_COLUMNS, MESSAGE_ID
 POSITION = ["topic", "topic_partition", "msg_offset", "msg_key", "published_at"]
 
 
+def as_messages(df: DataFrame, topic: str = "backfill") -> DataFrame:
+    """Give rows holding only a ``value`` (and optionally ``feed``) the topic record's columns."""
+    cols = set(df.columns)
+    return df.select(
+        F.lit(topic).alias("topic"),
+        (F.col("topic_partition") if "topic_partition" in cols else F.lit(None).cast("int")).alias("topic_partition"),
+        (F.col("msg_offset") if "msg_offset" in cols else F.lit(None).cast("long")).alias("msg_offset"),
+        (F.col("feed") if "feed" in cols else F.lit(None).cast("string")).alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        (F.col("published_at") if "published_at" in cols else F.lit(None).cast("timestamp")).alias("published_at"))
+
+
 def message_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per sensor record of every readable message, with its message columns."""
     keep = keep or POSITION

@@ -100,3 +100,25 @@ def run_ids(df: DataFrame, keys: list[str], starts: Column, seq: str = "_seq", r
 
 def hour_slice(ts: str = "reading_time") -> Column:
     return F.date_trunc("hour", F.col(ts))
+
+
+def cumulative_sums(df: DataFrame, keys: list[str], cols: list[str], seq: str = "_seq",
+                    chunk_rows: int | None = None, prefix: str = "cum_") -> DataFrame:
+    """Add ``prefix + c``: the sum of ``c`` over all rows before each row within the key.
+
+    Same two-level scheme as ``run_ids``: a running sum inside each chunk plus the
+    sums of the earlier chunks from a small per-chunk table.
+    """
+    base = _chunked(df, seq, chunk_rows or CHUNK_ROWS)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    for c in cols:
+        base = base.withColumn(f"_in_{c}", F.coalesce(F.sum(c).over(inside), F.lit(0.0)))
+    sums = base.groupBy(*keys, "_chunk").agg(*[F.sum(c).alias(f"_cs_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    for c in cols:
+        sums = sums.withColumn(f"_co_{c}", F.coalesce(F.sum(f"_cs_{c}").over(before), F.lit(0.0)))
+    offs = sums.select(*keys, "_chunk", *[f"_co_{c}" for c in cols])
+    out = base.join(offs, keys + ["_chunk"])
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col(f"_co_{c}") + F.col(f"_in_{c}")).drop(f"_co_{c}", f"_in_{c}")
+    return out.drop("_chunk")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorium.operators import alerts as AL
 from sensorium.operators import messages as M
 from sensorium.operators import rollups as R
-from sensorium.session import configure, scratch_path
+from sensorium.session import configure, scratch_path, shared_root
 from sensorium.sources.tables import read_messages, read_table
 
 SPAN_START = "2024-03-04 00:00:00"
@@ -16,9 +16,20 @@ SPAN_END = "2024-03-06 00:00:00"
 SPAN_HOURS = 48
 
 
-def readings_frame(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+def readings_frame(spark: SparkSession, folder: str, extra: list[str] | None = None,
+                   materialize: bool = False) -> DataFrame:
+    """The typed readings of a data folder.
+
+    ``materialize`` checkpoints them to the shared folder first; jobs whose plan
+    reads the readings in several branches (self-joins on sequence numbers) then
+    parse the messages once instead of once per branch.
+    """
     configure(spark)
-    return M.readings_long(read_messages(spark, folder), extra)
+    r = M.readings_long(read_messages(spark, folder), extra)
+    if materialize:
+        shared_root(spark)
+        r = r.checkpoint()
+    return r
 
 
 def readings_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,23 +122,23 @@ def unit_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return AL.spike_alerts(readings_frame(spark, folder))
+    return AL.spike_alerts(readings_frame(spark, folder, materialize=True))
 
 
 def rolling_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return AL.rolling_zscore_alerts(readings_frame(spark, folder))
+    return AL.rolling_zscore_alerts(readings_frame(spark, folder, materialize=True))
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return AL.stuck_runs(readings_frame(spark, folder))
+    return AL.stuck_runs(readings_frame(spark, folder, materialize=True))
 
 
 def silent_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    return AL.silent_periods(readings_frame(spark, folder))
+    return AL.silent_periods(readings_frame(spark, folder, materialize=True))
 
 
 def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return AL.sessions(readings_frame(spark, folder))
+    return AL.sessions(readings_frame(spark, folder, materialize=True))
 
 
 def gap_fill_interpolation(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +147,7 @@ def gap_fill_interpolation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings_frame(spark, folder)
+    r = readings_frame(spark, folder, materialize=True)
     flagged = AL.rolling_zscore_alerts(r)
     return AL.alert_agreement(r, flagged, read_table(spark, folder, "fault_labels"))
 
