@@ -15,7 +15,7 @@ from sensorium.functions import payload
 from sensorium.schema import DECLARED_METRICS, FLAT_COLUMNS, MESSAGE_SCHEMA, METRIC_SCHEMA, MISSING
 
 _TIME_KEY = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:

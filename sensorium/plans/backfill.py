@@ -182,3 +182,72 @@ def backfill_to_hot(spark: SparkSession, folder: str, generation: int = 20240306
         published = http.read_published(spark, topic)
         table.merge(process_messages_frame(M.as_messages(published)), generation)
     return K.dedup_rows(table.read_with_generation()).select(*K.FLAT_COLUMNS, "generation")
+
+
+# ---- reference SQL over the stored tables (DuckDB dialect), used by the tests ----------
+
+_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (range_id) range_id, feed, begin_time, coalesce(end_time, '20240306000000') AS e_txt,
+                  coalesce(first_seconds, 2) AS f, coalesce(step_seconds, 5) AS s FROM backfill_ranges),
+p AS (SELECT *, CASE WHEN regexp_full_match(begin_time, '\\d{14}') THEN try_strptime(begin_time, '%Y%m%d%H%M%S') END AS b,
+             CASE WHEN regexp_full_match(e_txt, '\\d{14}') THEN try_strptime(e_txt, '%Y%m%d%H%M%S') END AS e FROM r),
+v AS (SELECT * FROM p WHERE b IS NOT NULL AND e IS NOT NULL AND b < e AND f > 0 AND s > 0),
+w AS (SELECT range_id, feed, b, f, s,
+             unnest(generate_series(0, CAST(ceil(greatest(0, epoch(e) - epoch(b) - f) / s) AS BIGINT))) AS window_id
+      FROM v),
+slices AS (SELECT range_id, feed, window_id,
+                  b + to_seconds(CASE WHEN window_id = 0 THEN 0 ELSE f + (window_id - 1) * s END) AS "start",
+                  b + to_seconds(CASE WHEN window_id = 0 THEN f ELSE f + window_id * s END) AS "end"
+           FROM w)
+"""
+
+POLL_WINDOWS_SQL = _RANGES_SQL + """
+SELECT range_id, window_id, "start", "end", strftime("start", '%Y%m%d%H%M%S') AS start_time,
+       strftime("end", '%Y%m%d%H%M%S') AS end_time FROM slices
+"""
+
+_RESOLVED_SQL = """
+resp AS (SELECT DISTINCT ON (response_id) * FROM api_responses),
+att AS (SELECT feed, start_time, end_time, count(DISTINCT response_id) AS attempts FROM resp GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY feed, start_time, end_time
+                                        ORDER BY (http_status = 200) DESC, attempt DESC, requested_at DESC,
+                                                 response_id DESC) AS rn,
+                     row_number() OVER (PARTITION BY feed, start_time, end_time
+                                        ORDER BY attempt DESC, requested_at DESC, response_id DESC) AS rl
+           FROM resp),
+chosen AS (SELECT feed, start_time, end_time, http_status, CASE WHEN http_status = 200 THEN body END AS value
+           FROM ranked WHERE rn = 1),
+lastst AS (SELECT feed, start_time, end_time, http_status AS last_status FROM ranked WHERE rl = 1)
+"""
+
+FETCH_WINDOWS_SQL = "WITH " + _RESOLVED_SQL + """
+SELECT feed, start_time, end_time, attempts, http_status, value FROM chosen JOIN att USING (feed, start_time, end_time)
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+WITH resp AS (SELECT DISTINCT ON (response_id) * FROM api_responses)
+SELECT feed, http_status, count(DISTINCT response_id) AS attempts, count(DISTINCT (start_time, end_time)) AS slices,
+       count(*) FILTER (WHERE attempt > 1) AS retried
+FROM resp GROUP BY feed, http_status
+"""
+
+BACKFILL_REFETCH_PLAN_SQL = _RANGES_SQL + ", " + _RESOLVED_SQL + """,
+ds AS (SELECT DISTINCT feed, strftime("start", '%Y%m%d%H%M%S') AS start_time, strftime("end", '%Y%m%d%H%M%S') AS end_time
+       FROM slices)
+SELECT ds.feed, ds.start_time, ds.end_time,
+       CASE WHEN att.attempts IS NULL THEN 'never_recorded' ELSE 'failed' END AS reason,
+       lastst.last_status
+FROM ds LEFT JOIN chosen USING (feed, start_time, end_time) LEFT JOIN att USING (feed, start_time, end_time)
+        LEFT JOIN lastst USING (feed, start_time, end_time)
+WHERE chosen.http_status IS NULL OR chosen.http_status <> 200
+"""
+
+INGEST_BACKFILL_SQL = _RANGES_SQL + ", " + _RESOLVED_SQL + """,
+ds AS (SELECT DISTINCT feed, strftime("start", '%Y%m%d%H%M%S') AS start_time, strftime("end", '%Y%m%d%H%M%S') AS end_time
+       FROM slices),
+ok AS (SELECT * FROM chosen WHERE http_status = 200)
+SELECT ds.feed, ds.start_time, ds.end_time,
+       CASE WHEN ok.value IS NOT NULL THEN 'published' ELSE 'missing' END AS status,
+       CAST(json_array_length(ok.value) AS INTEGER) AS records, ok.value
+FROM ds LEFT JOIN ok USING (feed, start_time, end_time)
+"""

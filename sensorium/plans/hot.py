@@ -225,3 +225,72 @@ def hot_archive_overlap(spark: SparkSession, folder: str) -> DataFrame:
                                         F.count("*").alias("archive_copies")))
     return hot.join(arch, FLAT_COLUMNS, "inner").select(*FLAT_COLUMNS, "hot_generation", "archive_generation",
                                                         "archive_copies")
+
+
+# ---- reference SQL over the stored tables (DuckDB dialect), used by the tests ----------
+
+_COLS = ", ".join(FLAT_COLUMNS)
+
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {_COLS}, generation FROM hot_rows"
+
+HOT_GENERATION_STATS_SQL = f"""
+SELECT generation, sum(n) AS stored, count(*) AS distinct_rows, sum(n) - count(*) AS repeated,
+       count(DISTINCT name) AS sensors
+FROM (SELECT generation, {_COLS}, count(*) AS n FROM hot_rows GROUP BY ALL) GROUP BY generation
+"""
+
+SCAN_HOT_SQL = f"SELECT {_COLS} FROM hot_rows"
+
+SQL_HOT_SQL = SCAN_HOT_SQL
+
+LOOKUP_HOT_SQL = f"SELECT {_COLS}, generation FROM hot_rows WHERE name = 'centre_wx_01'"
+
+NUMERIC_RANGE_LOOKUP_SQL = f"""
+SELECT {_COLS}, generation FROM hot_rows
+WHERE regexp_full_match(Temperature, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
+  AND TRY_CAST(Temperature AS DOUBLE) BETWEEN -5.0 AND 0.0
+"""
+
+EXPORT_JSONL_SQL = SCAN_HOT_SQL
+
+CLEAR_HOT_SQL = f"SELECT {_COLS}, generation FROM hot_rows WHERE generation = (SELECT max(generation) FROM hot_rows)"
+
+HOURLY_ROLLOVER_SQL = f"""
+SELECT generation, count(*) AS rows FROM (SELECT DISTINCT generation, {_COLS} FROM hot_rows)
+WHERE generation < (SELECT max(generation) FROM hot_rows) GROUP BY generation
+"""
+
+HOT_TABLE_COMPACTION_SQL = DEDUP_ROWS_SQL
+
+_ARCHIVE_ROWS = (
+    "SELECT archive_path, CAST(regexp_extract(archive_path, '(\\d+)/[^/]*$', 1) AS BIGINT) AS generation, readable, "
+    + ", ".join(f"CASE WHEN readable THEN coalesce(json_extract_string(line, '$.\"{c}\"'), 'no_value') END AS {c}"
+                for c in FLAT_COLUMNS)
+    + " FROM (SELECT archive_path, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
+    " AS readable FROM archive_lines)")
+
+ARCHIVE_READ_SQL = f"""
+SELECT {_COLS}, archive_path, generation FROM ({_ARCHIVE_ROWS}) WHERE readable
+"""
+
+ARCHIVE_COMPACTION_SQL = f"""
+WITH a AS ({_ARCHIVE_ROWS})
+SELECT generation, count(*) AS lines, count(*) FILTER (WHERE NOT readable) AS bad_lines,
+       count(DISTINCT CASE WHEN readable THEN ({_COLS}) END) AS distinct_rows,
+       count(DISTINCT archive_path) AS files
+FROM a WHERE generation IS NOT NULL GROUP BY generation
+"""
+
+HOT_ARCHIVE_OVERLAP_SQL = f"""
+WITH a AS (SELECT * FROM ({_ARCHIVE_ROWS}) WHERE readable),
+h AS (SELECT {_COLS}, min(generation) AS hot_generation FROM hot_rows GROUP BY ALL),
+x AS (SELECT {_COLS}, min(generation) AS archive_generation, count(*) AS archive_copies FROM a GROUP BY ALL)
+SELECT {_COLS}, hot_generation, archive_generation, archive_copies FROM h JOIN x USING ({_COLS})
+"""
+
+MERGE_HOT_SQL = f"""
+SELECT DISTINCT {_COLS}, generation FROM (
+  SELECT {_COLS}, generation FROM hot_rows
+  UNION ALL
+  SELECT {_COLS}, generation FROM ({_ARCHIVE_ROWS}) WHERE readable AND generation IS NOT NULL)
+"""
