@@ -141,31 +141,36 @@ class HotTable:
                        f"USING parquet PARTITIONED BY (generation) LOCATION '{self.path}'")
         return self.table_name
 
-    def new_rows(self, rows: DataFrame) -> DataFrame:
+    def new_rows(self, rows: DataFrame, generations: list[int] | None = None) -> DataFrame:
         """The distinct rows of ``rows`` (22 columns and generation) not yet stored.
 
-        Only the keys of the generations present in ``rows`` are read, and only the
-        key column, so the anti-join scans a small part of the table.
+        Only the key column of the target generations is read (partition pruning on
+        ``generations``, listed from the batch when not given), so the anti-join
+        scans a small part of the table.
         """
         batch = (rows.select(*FLAT_COLUMNS, F.col("generation").cast("long"))
                  .distinct().withColumn("key", content_key()))
-        stored = self.read_stored().select("generation", "key")
-        return batch.join(stored, ["generation", "key"], "left_anti")
+        if generations is None:
+            generations = [r[0] for r in batch.select("generation").distinct().collect()]
+        stored = self.read_stored().where(F.col("generation").isin([int(g) for g in generations]))
+        return batch.join(stored.select("generation", "key"), ["generation", "key"], "left_anti")
 
-    def merge_rows(self, rows: DataFrame, files_per_generation: int | None = None) -> None:
+    def merge_rows(self, rows: DataFrame, files_per_generation: int | None = None,
+                   generations: list[int] | None = None) -> None:
         """Append rows (22 columns and generation) that the table does not hold yet.
 
         Idempotent: merging the same rows again, or retrying after a failure, adds
         nothing that is already stored.
         """
-        new = self.new_rows(rows).select(*FLAT_COLUMNS, "key", "generation")
+        new = self.new_rows(rows, generations).select(*FLAT_COLUMNS, "key", "generation")
         if files_per_generation:
             new = new.repartition(files_per_generation, "generation")
         new.write.mode("append").partitionBy("generation").parquet(self.path)
 
     def merge(self, rows: DataFrame, generation: int) -> None:
         """Merge flat rows (22 columns) into one generation."""
-        self.merge_rows(rows.select(*FLAT_COLUMNS).withColumn("generation", F.lit(int(generation))))
+        self.merge_rows(rows.select(*FLAT_COLUMNS).withColumn("generation", F.lit(int(generation))),
+                        generations=[int(generation)])
 
     def clear(self, generations: list[int] | None = None) -> None:
         """Remove every row of the given generations (default: all).
@@ -190,7 +195,7 @@ class HotTable:
         Returns per-generation row counts before and after.
         """
         stored = self.read_stored()
-        distinct = stored.dropDuplicates(["generation", "key"])
+        distinct = (stored.select(*FLAT_COLUMNS, "generation").distinct().withColumn("key", content_key()))
         counts = (distinct.groupBy("generation").agg(F.count("*").alias("rows"))
                   .withColumn("files", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))))
         staged_rows = (distinct.join(F.broadcast(counts.select("generation", "files")), "generation")
