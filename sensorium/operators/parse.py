@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions import payload
-from sensorium.schema import DECLARED_METRICS, FLAT_COLUMNS, MESSAGE_SCHEMA, METRIC_SCHEMA, MISSING
+from sensorium.schema import (DECLARED_METRICS, FLAT_COLUMNS, MESSAGE_SCHEMA, MESSAGE_TEXT_SCHEMA, METRIC_SCHEMA,
+                              MISSING)
 
 _TIME_KEY = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -25,6 +26,11 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     text whose top level is a list of objects or one object; ``[]`` is readable
     and has no records. ``json`` and ``records`` are null for unreadable messages.
 
+    Metric bodies are parsed as typed structs in the same pass. A record whose
+    ``data`` comes out null (absent, or voided by a metric that is not an object)
+    sends its message through a second parse that keeps each body as text and
+    parses the bodies one by one, so only the odd metric is lost.
+
     The three columns come out of a one-row generator, so filters on them stay
     above the parse instead of being pushed into it, which would repeat it.
     """
@@ -32,7 +38,12 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens")))
             .withColumn("_complete", payload.tokens_complete(F.col("_tokens")))
             .drop("_tokens"))
-    df = df.withColumn("_parsed", F.from_json(F.col("_json"), MESSAGE_SCHEMA))
+    df = df.withColumn("_typed", F.from_json(F.col("_json"), MESSAGE_SCHEMA))
+    retry = F.coalesce(F.exists(F.col("_typed"), lambda r: r["data"].isNull()), F.lit(False))
+    by_body = F.transform(
+        F.from_json(F.col("_json"), MESSAGE_TEXT_SCHEMA),
+        lambda r: r.withField("data", F.transform_values(r["data"], lambda k, v: F.from_json(v, METRIC_SCHEMA))))
+    df = df.withColumn("_parsed", F.when(retry, by_body).otherwise(F.col("_typed"))).drop("_typed")
     readable = F.coalesce(F.col(value).isNotNull() & F.col("_complete") & F.col("_parsed").isNotNull()
                           & ~F.exists(F.col("_parsed"), lambda r: r.isNull()), F.lit(False))
     result = F.struct(readable.alias("readable"), F.when(readable, F.col("_json")).alias("json"),
@@ -57,7 +68,7 @@ def bool_text(c: Column) -> Column:
 
 def metric_body(record: Column, metric: str) -> Column:
     """The parsed body (meta and series) of one metric of a record, null if absent."""
-    return F.from_json(F.try_element_at(record["data"], F.lit(metric)), METRIC_SCHEMA)
+    return F.try_element_at(record["data"], F.lit(metric))
 
 
 def last_value(series: Column) -> Column:
@@ -109,12 +120,10 @@ def flatten(records: DataFrame, keep: list[str], pick: str = "last") -> DataFram
 def metric_entries(records: DataFrame, keep: list[str]) -> DataFrame:
     """One row per metric of each record: ``metric``, ``units`` and ``series``.
 
-    Each metric body is parsed once, inside the generator, so the plan holds a
-    single parse per metric.
+    Metric bodies arrive parsed with the message.
     """
-    bodies = F.transform(
-        F.map_entries(F.col("record")["data"]),
-        lambda e: F.struct(e["key"].alias("metric"), F.from_json(e["value"], METRIC_SCHEMA).alias("body")))
+    bodies = F.transform(F.map_entries(F.col("record")["data"]),
+                         lambda e: F.struct(e["key"].alias("metric"), e["value"].alias("body")))
     df = (records.select(*keep, F.col("record_index"),
                          F.col("record")["name"].alias("name"), F.col("record")["type"].alias("type"),
                          F.col("record")["geom"]["coordinates"].alias("coordinates"),

@@ -11,9 +11,6 @@ from sensorium.schema import MESSAGE_ID
 from sensorium.session import configure
 from sensorium.sources.tables import read_messages
 
-_SERIES_ONLY = "struct<data:map<string,string>>"
-
-
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return read_messages(spark, folder)
@@ -30,8 +27,7 @@ def message_stats(messages: DataFrame) -> DataFrame:
 
     def entries_of(rec):
         return F.aggregate(F.map_values(rec["data"]), F.lit(0).cast("long"),
-                           lambda acc, v: acc + F.coalesce(F.size(F.from_json(v, _SERIES_ONLY)["data"]).cast("long"),
-                                                           F.lit(0).cast("long")))
+                           lambda acc, v: acc + F.coalesce(F.size(v["data"]).cast("long"), F.lit(0).cast("long")))
 
     per = parsed.select(
         *MESSAGE_ID, "msg_key", "published_at", "readable",

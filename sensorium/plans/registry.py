@@ -67,8 +67,7 @@ def undeclared_metrics(spark: SparkSession, folder: str) -> DataFrame:
     per = recs.select(*MESSAGE_ID, "record_index", F.col("record")["name"].alias("name"),
                       F.explode(F.map_entries(F.col("record")["data"])).alias("m"))
     per = per.select(*MESSAGE_ID, "record_index", "name", F.col("m")["key"].alias("metric"),
-                     F.coalesce(F.size(F.from_json(F.col("m")["value"], "struct<data:map<string,string>>")["data"]),
-                                F.lit(0)).alias("entries"))
+                     F.coalesce(F.size(F.col("m")["value"]["data"]), F.lit(0)).alias("entries"))
     per = per.dropDuplicates(MESSAGE_ID + ["record_index", "metric"])
     declared = read_table(spark, folder, "metric_catalog").where(F.col("declared")).select("metric")
     odd = per.join(declared, "metric", "left_anti")

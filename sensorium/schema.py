@@ -39,29 +39,6 @@ FLAT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FLAT
 
 HOT_SCHEMA = T.StructType(FLAT_SCHEMA.fields + [T.StructField("generation", T.LongType(), True)])
 
-# One sensor record. A metric's body is kept as JSON text and parsed on its own
-# (METRIC_SCHEMA), so one malformed metric cannot void the record's other metrics.
-RECORD_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("active", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("geom", T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("coordinates", T.StringType()),
-    ])),
-    T.StructField("sensor_height", T.StringType()),
-    T.StructField("data", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("source", T.StructType([
-        T.StructField("fancy_name", T.StringType()),
-        T.StructField("db_name", T.StringType()),
-        T.StructField("document", T.StringType()),
-        T.StructField("web_display_name", T.StringType()),
-        T.StructField("third_party", T.StringType()),
-    ])),
-])
-
-MESSAGE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
-
 # A metric body: its meta block and its series, time key -> number text, in written order.
 METRIC_SCHEMA = T.StructType([
     T.StructField("meta", T.StructType([
@@ -72,6 +49,37 @@ METRIC_SCHEMA = T.StructType([
     T.StructField("data", T.MapType(T.StringType(), T.StringType())),
 ])
 
+
+def _record_schema(metric_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("active", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("geom", T.StructType([
+            T.StructField("type", T.StringType()),
+            T.StructField("coordinates", T.StringType()),
+        ])),
+        T.StructField("sensor_height", T.StringType()),
+        T.StructField("data", T.MapType(T.StringType(), metric_type)),
+        T.StructField("source", T.StructType([
+            T.StructField("fancy_name", T.StringType()),
+            T.StructField("db_name", T.StringType()),
+            T.StructField("document", T.StringType()),
+            T.StructField("web_display_name", T.StringType()),
+            T.StructField("third_party", T.StringType()),
+        ])),
+    ])
+
+
+# One sensor record with typed metric bodies. Parsing a record whose metric is not
+# an object voids its whole ``data`` map, so such messages are parsed again with
+# metric bodies kept as JSON text (RECORD_TEXT_SCHEMA) and each body parsed alone.
+RECORD_SCHEMA = _record_schema(METRIC_SCHEMA)
+RECORD_TEXT_SCHEMA = _record_schema(T.StringType())
+
+MESSAGE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
+MESSAGE_TEXT_SCHEMA = T.ArrayType(RECORD_TEXT_SCHEMA)
+
 READINGS_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("metric", T.StringType()),

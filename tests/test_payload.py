@@ -62,6 +62,8 @@ def test_edge_cases(spark):
         BASE.replace("u'sensor_height': 2.0", "u'sensor_height': None"): _row(sensor_height="no_value"),
         BASE.replace("u'document': None", "u'document': u'host:8080'"): _row(document="host:8080"),
         BASE.replace("u'Roof mast'", "u'M\\xe9rida \\u2013 mast'"): _row(webDisplay="Mérida – mast"),
+        BASE.replace("u'data': {u'Temperature'", "u'data': {u'Rain': 5, u'Temperature'"): _row(),
+        BASE.replace("u'data': {u'Temperature'", "u'data': {u'Rain': {u'data': [1, 2]}, u'Temperature'"): _row(),
     }
     values = list(cases)
     got, _ = _flat(spark, values)
