@@ -32,6 +32,19 @@ def readings_frame(spark: SparkSession, folder: str, extra: list[str] | None = N
     return r
 
 
+def hourly_frame(spark: SparkSession, folder: str, metric: str | None = None) -> DataFrame:
+    """Hourly means per (name, metric, hour), checkpointed for jobs that read them in several branches.
+
+    The hourly table is far smaller than the readings, so writing it once costs
+    little and keeps the messages from being parsed once per branch.
+    """
+    r = readings_frame(spark, folder)
+    if metric is not None:
+        r = r.where(F.col("metric") == F.lit(metric))
+    shared_root(spark)
+    return R.hourly_metric_rollup(r).checkpoint()
+
+
 def readings_long(spark: SparkSession, folder: str) -> DataFrame:
     """One typed reading per (name, metric, reading_time); the last published copy wins."""
     return readings_frame(spark, folder)
@@ -142,8 +155,7 @@ def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_fill_interpolation(spark: SparkSession, folder: str) -> DataFrame:
-    hourly = R.hourly_metric_rollup(readings_frame(spark, folder))
-    return AL.gap_fill(hourly)
+    return AL.gap_fill(hourly_frame(spark, folder))
 
 
 def alert_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
