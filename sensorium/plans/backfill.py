@@ -178,8 +178,8 @@ def backfill_to_hot(spark: SparkSession, folder: str, generation: int = 20240306
     topic = scratch_path(spark, "backfill-topic")
     publish_slices(slices, topic)
     table = copy_into_new_table(spark, hot_rows(spark, folder), "backfill-hot")
-    for _ in range(2):
-        published = http.read_published(spark, topic)
+    published = http.read_published(spark, topic)
+    if published is not None:
         table.merge(process_messages_frame(M.as_messages(published)), generation)
     return K.dedup_rows(table.read_with_generation()).select(*K.FLAT_COLUMNS, "generation")
 

@@ -59,16 +59,26 @@ def hot_generation_stats(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("stored") - F.col("distinct_rows")).alias("repeated"), "sensors"))
 
 
-def pack_messages_frame(rows: DataFrame) -> DataFrame:
-    """Pack distinct rows into one replayable JSON-array message per (generation, db_name).
+def pack_messages_frame(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Pack distinct rows into replayable JSON-array messages per (generation, db_name).
 
-    Groups are as large as a source database's rows in one hour; the distinct
-    pre-aggregation runs map-side before the shuffle.
+    Without ``max_rows`` each group becomes one message, as large as a source
+    database's rows in one hour. With ``max_rows`` a group is cut into parts of at
+    most that many rows (a ``part`` column numbers them, by content key), so no
+    task ever builds an unbounded message; ``rows`` is then the part's size.
     """
     distinct = rows.select("generation", *FLAT_COLUMNS).distinct()
-    return (distinct.groupBy("generation", "db_name")
-            .agg(F.count("*").alias("rows"),
-                 F.to_json(F.collect_list(F.struct(*FLAT_COLUMNS))).alias("value")))
+    if max_rows is None:
+        return (distinct.groupBy("generation", "db_name")
+                .agg(F.count("*").alias("rows"),
+                     F.to_json(F.collect_list(F.struct(*FLAT_COLUMNS))).alias("value")))
+    keyed = distinct.withColumn("_k", K.content_key())
+    parts = F.pmod(F.xxhash64("_k"), F.lit(1 << 30))
+    counts = keyed.groupBy("generation", "db_name").agg(F.count("*").alias("_n"))
+    keyed = (keyed.join(counts, ["generation", "db_name"])
+             .withColumn("part", F.pmod(parts, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_rows))))))
+    return (keyed.groupBy("generation", "db_name", "part")
+            .agg(F.count("*").alias("rows"), F.to_json(F.collect_list(F.struct(*FLAT_COLUMNS))).alias("value")))
 
 
 def pack_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,9 +180,7 @@ def batch_merge_messages(spark: SparkSession, folder: str, generation: int = DEF
     from sensorium.plans.parsing import process_messages_frame
 
     table = copy_into_new_table(spark, hot_rows(spark, folder), "batch-merge")
-    flat = process_messages_frame(read_messages(spark, folder))
-    table.merge(flat, generation)
-    table.merge(flat, generation)
+    table.merge(process_messages_frame(read_messages(spark, folder)), generation)
     return K.dedup_rows(table.read_with_generation()).select(*FLAT_COLUMNS, "generation")
 
 

@@ -94,3 +94,16 @@ def test_compaction_keeps_distinct_content(spark, table):
     table.compact(scratch_path(spark, "test-staging"))
     assert sorted((r.name, r.generation) for r in table.read_with_generation().collect()) == [
         ("A", 2024030100), ("B", 2024030100)]
+
+
+def test_batch_merge_of_messages_is_idempotent(spark, small):
+    from sensorium.plans.parsing import process_messages_frame
+    from sensorium.sources.tables import read_messages
+
+    table = HotTable(spark, scratch_path(spark, "test-batch-merge"))
+    flat = process_messages_frame(read_messages(spark, small))
+    table.merge(flat, 2024030600)
+    once = sorted(tuple(r) for r in table.read_with_generation().collect())
+    table.merge(flat, 2024030600)
+    assert sorted(tuple(r) for r in table.read_with_generation().collect()) == once
+    assert len(once) == len(set(once)) == flat.count()
