@@ -184,7 +184,7 @@ def backfill_to_hot(spark: SparkSession, folder: str, generation: int = 20240306
     return K.dedup_rows(table.read_with_generation()).select(*K.FLAT_COLUMNS, "generation")
 
 
-# ---- reference SQL over the stored tables (DuckDB dialect), used by the tests ----------
+# ---- independent SQL answers over the stored tables (DuckDB dialect), used by the tests ----
 
 _RANGES_SQL = """
 WITH r AS (SELECT DISTINCT ON (range_id) range_id, feed, begin_time, coalesce(end_time, '20240306000000') AS e_txt,

@@ -235,7 +235,7 @@ def hot_archive_overlap(spark: SparkSession, folder: str) -> DataFrame:
                                                         "archive_copies")
 
 
-# ---- reference SQL over the stored tables (DuckDB dialect), used by the tests ----------
+# ---- independent SQL answers over the stored tables (DuckDB dialect), used by the tests ----
 
 _COLS = ", ".join(FLAT_COLUMNS)
 

@@ -39,7 +39,7 @@ def _row(**changes):
     return row
 
 
-def test_reference_message_flattens(spark):
+def test_sample_message_flattens(spark):
     got, _ = _flat(spark, ["[" + BASE + "]"])
     assert {c: got[0][c] for c in FLAT_COLUMNS} == _row()
 
