@@ -175,3 +175,30 @@ def geo_grid_hourly(spark: SparkSession, folder: str, metric: str = "Temperature
                       R.hour_of().alias("hour"))
             .agg(F.countDistinct("name").alias("sensors"), F.count("*").alias("n"),
                  F.avg("value").alias("avg_value")))
+
+
+def sensor_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day: readings, metrics, threshold alerts, spikes and the longest silence.
+
+    One checkpointed readings table feeds every branch. The longest silence is
+    the greatest gap between consecutive reading times of the sensor (all
+    metrics), counted on the day of the reading that ends it.
+    """
+    from sensorium.operators import sequence as S
+
+    r = readings_frame(spark, folder, materialize=True)
+    day = F.to_date("reading_time").alias("day")
+    base = r.groupBy("name", day).agg(F.count("*").alias("readings"), F.countDistinct("metric").alias("metrics"))
+    th = (AL.threshold_alerts(r, _catalog(spark, folder))
+          .groupBy("name", day).agg(F.count("*").alias("threshold_alerts")))
+    sp = AL.spike_alerts(r).groupBy("name", day).agg(F.count("*").alias("spikes"))
+    times = r.select("name", "reading_time").distinct()
+    prev = S.with_previous(S.number_rows(times, ["name"], ["reading_time"], S.hour_slice()), ["name"], ["reading_time"])
+    gaps = (prev.where(F.col("prev_reading_time").isNotNull())
+            .groupBy("name", day)
+            .agg(F.max(F.col("reading_time").cast("long") - F.col("prev_reading_time").cast("long"))
+                 .alias("longest_gap_s")))
+    out = base.join(th, ["name", "day"], "left").join(sp, ["name", "day"], "left").join(gaps, ["name", "day"], "left")
+    return out.select("name", "day", "readings", "metrics",
+                      F.coalesce("threshold_alerts", F.lit(0)).alias("threshold_alerts"),
+                      F.coalesce("spikes", F.lit(0)).alias("spikes"), "longest_gap_s")

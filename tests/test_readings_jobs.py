@@ -214,3 +214,24 @@ def test_feed_throughput_counts(spark, case):
     got = _spark(feeds.feed_throughput(spark, folder))
     got_map = {(f if f == f else None, pd.Timestamp(h)): [a, b, c, d] for f, h, a, b, c, d in got.itertuples(index=False)}
     assert got_map == want
+
+
+def test_sensor_health_daily(spark, case):
+    folder, r = case
+    r = r.sort_values(["name", "metric", "reading_time"]).reset_index(drop=True)
+    r["day"] = r.reading_time.dt.date
+    base = r.groupby(["name", "day"]).agg(readings=("value", "count"), metrics=("metric", "nunique"))
+    cat = pq.read_table(os.path.join(folder, "metric_catalog.parquet")).to_pandas()
+    j = r.merge(cat[["metric", "alert_low", "alert_high"]], on="metric")
+    th = j[(j.value < j.alert_low) | (j.value > j.alert_high)].groupby(["name", "day"]).size()
+    g = r.groupby(["name", "metric"])
+    gap = (r.reading_time - g.reading_time.shift(1)).dt.total_seconds()
+    sp = r[(gap <= 600) & ((r.value - g.value.shift(1)).abs() >= 25.0)].groupby(["name", "day"]).size()
+    t = r[["name", "reading_time"]].drop_duplicates().sort_values(["name", "reading_time"])
+    t["gap"] = (t.reading_time - t.groupby("name").reading_time.shift(1)).dt.total_seconds()
+    t["day"] = t.reading_time.dt.date
+    lg = t.dropna().groupby(["name", "day"]).gap.max()
+    want = base.assign(threshold_alerts=th, spikes=sp, longest_gap_s=lg).fillna(
+        {"threshold_alerts": 0, "spikes": 0}).reset_index()
+    got = _spark(readings.sensor_health_daily(spark, folder))
+    _compare(got, want, ["name", "day"])

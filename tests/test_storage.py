@@ -67,7 +67,7 @@ def test_rollover_retry_after_failed_export(spark, table):
     table.merge(_rows(spark, ["A", "B"]), 2024030100)
     table.merge(_rows(spark, ["C"]), 2024030101)
     root = scratch_path(spark, "test-archive")
-    # A failed export leaves a folder without its completion marker.
+    # A made-up failed export: a folder without its completion marker.
     _rows(spark, ["A"]).write.json(A.generation_folder(root, 2024030100) + "/part-partial")
     assert table.generations() == [2024030100, 2024030101]
     retention.rollover(table, root)
