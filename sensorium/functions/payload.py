@@ -67,17 +67,34 @@ def _string_to_json(t: Column) -> Column:
     return F.concat(F.lit('"'), F.when(single_quoted & (F.instr(t, '"') > 0), escaped).otherwise(body), F.lit('"'))
 
 
-def _bare_to_json(t: Column) -> Column:
-    """Rewrite Python literals in bare text; outside strings these words are only literals."""
+# A number that is a dict value: after a colon, before a comma or closing bracket.
+_VALUE_NUMBER = r"(:\s*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}\]])"
+
+
+def _bare_to_json(t: Column, quote_numbers: bool = False) -> Column:
+    """Rewrite Python literals in bare text; outside strings these words are only literals.
+
+    With ``quote_numbers`` every numeric dict value becomes a JSON string holding
+    its exact source text, so parsing into string fields keeps ``1.5e-05`` as
+    written instead of the JSON reader's own rendering.
+    """
     fixed = F.replace(F.replace(F.replace(t, F.lit("True"), F.lit("true")),
                                 F.lit("False"), F.lit("false")), F.lit("None"), F.lit("null"))
-    return F.when(t.rlike(r"\d[lL]"), F.regexp_replace(fixed, r"(?<![\w.])(\d+)[lL]\b", "$1")).otherwise(fixed)
+    fixed = F.when(t.rlike(r"\d[lL]"), F.regexp_replace(fixed, r"(?<![\w.])(\d+)[lL]\b", "$1")).otherwise(fixed)
+    if quote_numbers:
+        fixed = F.when(F.instr(fixed, ":") > 0, F.regexp_replace(fixed, _VALUE_NUMBER, '$1"$2"')).otherwise(fixed)
+    return fixed
+
 
+def tokens_to_json(toks: Column, quote_numbers: bool = False) -> Column:
+    """Join rewritten tokens into JSON text, keeping the stored spellings of two keys.
 
-def tokens_to_json(toks: Column) -> Column:
-    """Join rewritten tokens into JSON text, keeping the stored spellings of two keys."""
+    ``quote_numbers`` turns numeric dict values into strings of their source text
+    (see ``_bare_to_json``); the result then parses with exact number text.
+    """
     joined = F.array_join(
-        F.transform(toks, lambda t: F.when(_is_string(t), _string_to_json(t)).otherwise(_bare_to_json(t))), "")
+        F.transform(toks, lambda t: F.when(_is_string(t), _string_to_json(t))
+                    .otherwise(_bare_to_json(t, quote_numbers))), "")
     # A backslash can only stand inside a string, so escapes only Python knows are
     # rewritten on the whole text, and only when it has a backslash at all.
     unescaped = F.regexp_replace(joined, _EVEN_BACKSLASHES + r"\\'", "$1'")

@@ -19,13 +19,17 @@ _TIME_KEY = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
+def parse_messages(messages: DataFrame, value: str = "value", with_json: bool = False) -> DataFrame:
     """Add ``readable``, ``json`` (repaired text) and ``records`` (array of records).
 
     A message is readable when its text is a complete Python 2 literal or JSON
     text whose top level is a list of objects or one object; ``[]`` is readable
     and has no records. ``json`` and ``records`` are null for unreadable messages.
 
+    Numbers that are dict values (readings, sensor height) are parsed from their
+    source text, so they keep it exactly. ``json`` (the repaired text with JSON
+    numbers) is only built when ``with_json`` is set.
+
     Metric bodies are parsed as typed structs in the same pass. A record whose
     ``data`` comes out null (absent, or voided by a metric that is not an object)
     sends its message through a second parse that keeps each body as text and
@@ -35,7 +39,8 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     above the parse instead of being pushed into it, which would repeat it.
     """
     df = messages.withColumn("_tokens", payload.tokens(F.col(value)))
-    df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens")))
+    df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens"), quote_numbers=True))
+            .withColumn("_plain", payload.tokens_to_json(F.col("_tokens")) if with_json else F.lit(None).cast("string"))
             .withColumn("_complete", payload.tokens_complete(F.col("_tokens")))
             .drop("_tokens"))
     df = df.withColumn("_typed", F.from_json(F.col("_json"), MESSAGE_SCHEMA))
@@ -46,7 +51,7 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     df = df.withColumn("_parsed", F.when(retry, by_body).otherwise(F.col("_typed"))).drop("_typed")
     readable = F.coalesce(F.col(value).isNotNull() & F.col("_complete") & F.col("_parsed").isNotNull()
                           & ~F.exists(F.col("_parsed"), lambda r: r.isNull()), F.lit(False))
-    result = F.struct(readable.alias("readable"), F.when(readable, F.col("_json")).alias("json"),
+    result = F.struct(readable.alias("readable"), F.when(readable, F.col("_plain")).alias("json"),
                       F.when(readable, F.col("_parsed")).alias("records"))
     return df.select(*messages.columns, F.inline_outer(F.array(result)))
 

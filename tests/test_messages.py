@@ -103,3 +103,14 @@ def test_parse_records_counts(spark, folder):
 def test_flat_row_columns_in_order(spark, small):
     df = parsing.process_messages(spark, small)
     assert df.columns == FLAT_COLUMNS + ["key"]
+
+
+def test_flat_rows_keep_number_text_exactly(spark, folder):
+    expected = {}
+    for m in _messages(folder):
+        for i, rec in enumerate(brute.records_of(m["value"]) or []):
+            expected[(m["topic_partition"], m["msg_offset"], i)] = tuple(brute.flat_row(rec)[c] for c in FLAT_COLUMNS)
+    got = {(r.topic_partition, r.msg_offset, r.record_index): tuple(r[c] for c in FLAT_COLUMNS)
+           for r in parsing.flatten_records(spark, folder).collect()}
+    bad = [k for k in expected if got.get(k) != expected[k]]
+    assert not bad, [(got.get(k), expected[k]) for k in bad[:2]]
