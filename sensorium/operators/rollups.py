@@ -72,27 +72,33 @@ def sensor_uptime(readings: DataFrame, start: str, end: str, hours: int) -> Data
             .withColumn("uptime", F.col("active_hours") / F.lit(float(hours))))
 
 
-def exact_percentiles(readings: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+def exact_percentiles(readings: DataFrame, qs=(0.5, 0.9, 0.99), slices: int = 4096) -> DataFrame:
     """Exact nearest-rank percentiles per metric, with count, min and max.
 
-    Readings are first reduced to (metric, value, count); the running count over
-    values of one metric then finds, for each q, the smallest value whose running
-    count reaches ceil(q * n). The window holds distinct values only, which at
-    sensor precision stay few per metric however many readings there are.
+    Readings are reduced to (metric, value, count). The running count over a
+    metric's values, in value order, then finds for each q the smallest value
+    whose running count reaches ceil(q * n). The running count is two-level, as
+    in the sequence operators: values are numbered inside equal-width value
+    slices of their metric, and summed in fixed-size chunks, so no task holds all
+    distinct values of a metric.
     """
-    from pyspark.sql import Window
-
-    counts = readings.groupBy("metric", "value").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("metric").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (counts.withColumn("cum", F.sum("c").over(w))
-               .withColumn("n", F.sum("c").over(Window.partitionBy("metric"))))
-    aggs = [F.sum("c").alias("n_check"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    from sensorium.operators import sequence as S
+
+    counts = readings.groupBy("metric", "value").agg(F.count("*").cast("double").alias("c"))
+    span = counts.groupBy("metric").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+                                        F.sum("c").alias("n"))
+    sliced = counts.join(span, "metric")
+    slice_of = F.when(F.col("_hi") > F.col("_lo"),
+                      F.width_bucket(F.col("value"), F.col("_lo"), F.col("_hi") + F.lit(1e-9) * F.abs(F.col("_hi"))
+                                     + F.lit(1e-300), F.lit(slices))).otherwise(F.lit(0))
+    numbered = S.number_rows(sliced, ["metric"], ["value"], slice_of)
+    running = S.cumulative_sums(numbered, ["metric"], ["c"]).withColumn("cum", F.col("cum_c") + F.col("c"))
+    aggs = [F.first("n").cast("long").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
     for q in qs:
         label = f"p{int(round(q * 100))}"
         rank = F.ceil(F.col("n") * F.lit(q))
         aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("value"))).alias(label))
-    out = running.groupBy("metric").agg(*aggs).withColumnRenamed("n_check", "n")
-    return out
+    return running.groupBy("metric").agg(*aggs)
 
 
 def approx_quantiles(readings: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -98,3 +98,20 @@ def test_gap_fill_interpolates_linearly(spark, tiny_chunks):
     hourly = spark.createDataFrame(rows, "name string, metric string, hour timestamp, avg_value double")
     got = sorted((r.hour.hour, r.value, r.filled) for r in AL.gap_fill(hourly).collect())
     assert got == [(0, 1.0, False), (1, 2.0, True), (2, 3.0, True), (3, 4.0, True), (4, 5.0, False)]
+
+
+def test_exact_percentiles_across_chunks(spark, tiny_chunks):
+    import numpy as np
+
+    from sensorium.operators import rollups as R
+
+    values = [float(v) for v in [5, 1, 1, 9, 3, 3, 3, 7, 2, 8, 6, 6, 4, 0, 10, 2.5, 2.5, 11, 12, 13]]
+    rows = [("s", "Rain", datetime(2024, 3, 4) + timedelta(minutes=i), v) for i, v in enumerate(values)]
+    rows += [("s", "CO", datetime(2024, 3, 4), 0.5), ("t", "CO", datetime(2024, 3, 4), 0.5)]
+    df = spark.createDataFrame(rows, "name string, metric string, reading_time timestamp, value double")
+    got = {r.metric: r for r in R.exact_percentiles(df).collect()}
+    v = np.sort(values)
+    for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        assert got["Rain"][col] == v[math.ceil(q * len(v)) - 1]
+        assert got["CO"][col] == 0.5
+    assert got["Rain"].n == len(values) and got["CO"].n == 2
