@@ -30,10 +30,19 @@ def as_messages(df: DataFrame, topic: str = "backfill") -> DataFrame:
         (F.col("published_at") if "published_at" in cols else F.lit(None).cast("timestamp")).alias("published_at"))
 
 
+def parsed(messages: DataFrame) -> DataFrame:
+    """Messages with their parse columns; frames that already carry them pass unchanged.
+
+    A job that derives several outputs from one batch parses it once, persists
+    the result and hands it to each operator.
+    """
+    return messages if "records" in messages.columns else P.parse_messages(messages)
+
+
 def message_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per sensor record of every readable message, with its message columns."""
     keep = keep or POSITION
-    return P.explode_records(P.parse_messages(messages), keep)
+    return P.explode_records(parsed(messages), keep)
 
 
 def distinct_messages(df: DataFrame, extra: list[str] | None = None) -> DataFrame:

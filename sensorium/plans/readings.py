@@ -58,18 +58,30 @@ def readings_table_build(spark: SparkSession, folder: str, target: str | None =
     """
     from sensorium.plans.parsing import malformed_frame
 
+    from pyspark import StorageLevel
+
     configure(spark)
-    messages = read_messages(spark, folder)
     target = target or scratch_path(spark, "readings")
-    table = M.readings_long(messages).withColumn("day", F.to_date("reading_time"))
-    for _ in range(2):
-        (table.repartition("day", "metric").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "metric").parquet(f"{target}/table"))
-    malformed_frame(messages).write.mode("overwrite").parquet(f"{target}/quarantine")
+    parsed = M.parsed(read_messages(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_readings_table(M.readings_long(parsed), f"{target}/table")
+    malformed_frame(parsed).write.mode("overwrite").parquet(f"{target}/quarantine")
+    parsed.unpersist()
     back = spark.read.parquet(f"{target}/table")
     return back.select("name", "metric", "reading_time", "value", "units", "type", "day")
 
 
+def write_readings_table(readings: DataFrame, path: str) -> None:
+    """Write readings partitioned by UTC day and metric, replacing only the partitions written.
+
+    Each (day, metric) partition is written by one task group after a shuffle on
+    the partition columns, so a rerun over the same messages rewrites the same
+    partitions with the same rows and leaves every other partition alone.
+    """
+    table = readings.withColumn("day", F.to_date("reading_time"))
+    (table.repartition("day", "metric").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "metric").parquet(path))
+
+
 def hourly_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return R.hourly_metric_rollup(readings_frame(spark, folder))
 

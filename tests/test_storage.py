@@ -107,3 +107,12 @@ def test_batch_merge_of_messages_is_idempotent(spark, small):
     table.merge(flat, 2024030600)
     assert sorted(tuple(r) for r in table.read_with_generation().collect()) == once
     assert len(once) == len(set(once)) == flat.count()
+
+
+def test_readings_table_rerun_replaces_partitions(spark, small):
+    from sensorium.plans import readings
+
+    target = scratch_path(spark, "test-readings")
+    first = sorted(tuple(r) for r in readings.readings_table_build(spark, small, target).collect())
+    again = sorted(tuple(r) for r in readings.readings_table_build(spark, small, target).collect())
+    assert first == again and len(first) == len(set(first))
