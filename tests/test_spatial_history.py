@@ -139,3 +139,12 @@ def test_sessions_and_stuck_runs_on_readings(spark, folder):
     got = sorted((x.name, x.metric, pd.Timestamp(x.run_start), pd.Timestamp(x.run_end), x.readings, x.value)
                  for x in readings.stuck_sensor_runs(spark, folder).collect())
     assert got == sorted(runs)
+
+
+def test_connected_sites_resolve_long_chains(spark):
+    # A made-up chain of 300 names, each linked to the next, and one name on its own.
+    names = [f"n{i:04d}" for i in range(300)] + ["z"]
+    pos = spark.createDataFrame([(n,) for n in names], "name string")
+    links = spark.createDataFrame([(names[i], names[i + 1]) for i in range(299)], "name_a string, name_b string")
+    got = {(r.name, r.site, r.site_size) for r in spatial.connected_sites(pos, links).collect()}
+    assert got == {(n, "n0000", 300) for n in names[:300]} | {("z", "z", 1)}
