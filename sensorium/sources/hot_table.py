@@ -198,6 +198,7 @@ class HotTable:
         distinct = (stored.select(*FLAT_COLUMNS, "generation").distinct().withColumn("key", content_key()))
         counts = (distinct.groupBy("generation").agg(F.count("*").alias("rows"))
                   .withColumn("files", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))))
+        # One row per generation: the table keeps only recent hours, so this side stays tiny.
         staged_rows = (distinct.join(F.broadcast(counts.select("generation", "files")), "generation")
                        .withColumn("_part", F.pmod(F.xxhash64("key"), F.col("files"))))
         (staged_rows.repartition("generation", "_part").drop("_part", "files")
