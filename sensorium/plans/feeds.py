@@ -55,7 +55,7 @@ def ingest_lag_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     newest = (e.where(t.isNotNull())
               .groupBy(*MESSAGE_ID).agg(F.first("msg_key").alias("msg_key"),
                                         F.first("published_at").alias("published_at"), F.max(t).alias("newest")))
-    lag = F.col("published_at").cast("double") - F.col("newest").cast("double")
+    lag = (F.unix_micros("published_at") - F.unix_micros("newest")) / F.lit(1e6)
     return (newest.groupBy(F.col("msg_key").alias("feed"), F.date_trunc("hour", "published_at").alias("hour"))
             .agg(F.count("*").alias("messages"), F.avg(lag).alias("avg_lag_s"), F.max(lag).alias("max_lag_s")))
 
@@ -64,7 +64,7 @@ def late_readings(spark: SparkSession, folder: str, late_after_s: int = 300) ->
     """Series entries that reached the topic more than ``late_after_s`` seconds after their time."""
     e = M.series_entries(_messages(spark, folder)).where(F.col("name").isNotNull())
     e = e.withColumn("reading_time", P.reading_time(F.col("time_key"))).where(F.col("reading_time").isNotNull())
-    lag = F.col("published_at").cast("double") - F.col("reading_time").cast("double")
+    lag = (F.unix_micros("published_at") - F.unix_micros("reading_time")) / F.lit(1e6)
     late = e.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > late_after_s)
     return (late.dropDuplicates(["topic", "topic_partition", "msg_offset", "name", "metric", "reading_time"])
             .select("topic_partition", "msg_offset", "name", "metric", "reading_time", "published_at",
