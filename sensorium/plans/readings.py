@@ -111,7 +111,7 @@ def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.exact_percentiles(readings_frame(spark, folder)).select(
+    return R.exact_percentiles(readings_frame(spark, folder, materialize=True)).select(
         "metric", "n", "min_value", "p50", "p90", "p99", "max_value")
 
 
