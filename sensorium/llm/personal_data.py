@@ -131,8 +131,11 @@ class Traced:
 _LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧονα", "ABEKMHOPCTXaeopcyxijsdgABEZHIKMNOPTYXova"))
 #: Full-width forms stand in the order of ASCII, from ! to ~.
 _LOOK_ALIKES |= {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)}
-_LOOK_ALIKES |= {"。": ".", "․": ".", "﹒": ".", "﹫": "@", "‐": "-", "‑": "-", "–": "-", "−": "-", " ": " "}
-_INVISIBLE = "­​‌‍⁠﻿"
+#: Full stops, at signs, hyphens and spaces of other scripts and widths.
+_LOOK_ALIKES |= {"\u3002": ".", "\u2024": ".", "\ufe52": ".", "\ufe6b": "@", "\u2010": "-", "\u2011": "-",
+                 "\u2013": "-", "\u2212": "-", "\u00a0": " "}
+#: Soft hyphen, zero-width characters, word joiner and byte-order mark.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 
 _ALIKE = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}]")
@@ -140,7 +143,7 @@ _UNSEEN = re.compile(f"[{_INVISIBLE}]+")
 _WORD = "|".join(_DIGIT_WORDS)
 #: Endings that tell an address written in plain words from a sentence with "at" and "dot" in it.
 _ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|us"
-_POINT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+"
+_POINT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+)"
 #: Four digit words or more in a row, as numbers are read out, with "plus" before them or "dot" among them.
 _SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:{_WORD})(?:(?:[\s,-]+|{_POINT})(?:{_WORD})){{3,}}\b", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"(?P<plus>plus)|(?P<digit>{_WORD})|(?P<point>dot|punkt|punto|point)|.", re.IGNORECASE | re.DOTALL)
@@ -148,7 +151,7 @@ _SPELLED_PART = re.compile(rf"(?P<plus>plus)|(?P<digit>{_WORD})|(?P<point>dot|pu
 _WRITTEN = re.compile(
     rf"(?<=[A-Za-z0-9_%+-])(?:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}|\.)[A-Za-z0-9])"
     rf"|\s+at\s+(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}[A-Za-z0-9-]{{1,63}}){{0,3}}{_POINT}(?:{_ENDINGS})\b))", re.IGNORECASE)
-_DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_POINT})(?=[A-Za-z0-9])", re.IGNORECASE)
+_DOT = re.compile(rf"(?<=[A-Za-z0-9]){_POINT}(?=[A-Za-z0-9])", re.IGNORECASE)
 #: Stretches of an address around its @, in which written dots are undone.
 _AROUND_AT = re.compile(rf"[A-Za-z0-9_%+-]{{1,64}}(?:(?:{_POINT}|\.)[A-Za-z0-9_%+-]{{1,64}}){{0,4}}@"
                         rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_POINT}|\.)[A-Za-z0-9-]{{1,63}}){{1,5}}", re.IGNORECASE)
