@@ -22,6 +22,8 @@ from sensorium.llm.token_counts import SPACE, space_units
 
 #: Distinct strings whose pieces a worker remembers at most; then it starts anew.
 REMEMBERED = 400_000
+#: Strings that are joined and indexed at once.
+_JOINED = 40_000
 #: Stands between strings. No text holds it, as it is half of a surrogate pair.
 _SEPARATOR = "\ud800"
 
@@ -130,8 +132,11 @@ class Encoder(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = sorted(units.difference(self))
-        if not new:
-            return
+        for start in range(0, len(new), _JOINED):
+            self._match(new[start:start + _JOINED])
+
+    def _match(self, new: list[str]) -> None:
+        """Find the pieces of distinct strings in their joined text."""
         marked = [SPACE + unit.replace(" ", SPACE) for unit in new]
         joined = "".join(unit + _SEPARATOR for unit in marked)
         text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -201,3 +206,45 @@ class Encoder(dict):
         units = [space_units(text) for text in texts]
         self.learn(set().union(*units))
         return [b"".join(map(self.__getitem__, own)) for own in units]
+
+
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(model: bytes) -> Encoder:
+    key = hash(model)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(Vocabulary(model))
+    return _encoders[key]
+
+
+def with_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids`` and ``text`` of every document: its whole text encoded, and the text that
+    these ids decode to.
+
+    A null or empty text has no ids and decodes to the empty text. Decoding gives the text back as it was, but that the
+    mark for spaces in the vocabulary (U+2581) comes back as a space. Repeated rows are each encoded.
+    """
+    model = documents.sparkSession.sparkContext.broadcast(read_model(model_path))
+
+    def work(batches):
+        encoder = _encoder(model.value)
+        for batch in steps(batches):
+            ids = encoder.encode(texts_of(batch))
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            values = np.frombuffer(b"".join(ids), "<i4")
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            decoded = [encoder.vocabulary.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [column_of(batch, "doc_id"), pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), pa.array(decoded, pa.string())],
+                ["doc_id", "n_tokens", "token_ids", "text"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        work, "doc_id bigint, n_tokens bigint, token_ids array<int>, text string")
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document of the corpus, and the text decoded from them."""
+    return with_pieces(read_documents(spark, folder), model_path or tokenizer_file("piece_bpe_32k.model"))
