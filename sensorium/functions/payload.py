@@ -15,10 +15,7 @@ inside the JVM:
   can only stand inside a string.
 
 Text that is already JSON passes through with the same meaning, because JSON
-strings contain none of the rewritten escapes. Two keys keep the spelling that the
-stored flat row uses: a boolean ``third_party`` becomes the string ``"True"`` or
-``"False"``, and an explicitly null ``document`` becomes ``"None"``; parsing would
-otherwise merge null with absent.
+strings contain none of the rewritten escapes.
 
 All quantifiers that can span long strings are possessive, which keeps Java's
 regex engine iterative on payloads of hundreds of kilobytes.
@@ -67,6 +64,13 @@ def _string_to_json(t: Column) -> Column:
     return F.concat(F.lit('"'), F.when(single_quoted & (F.instr(t, '"') > 0), escaped).otherwise(body), F.lit('"'))
 
 
+#: Stands before the text of a number that is kept as a string, which tells it from a string that looks like one.
+#: A character for private use, which payloads don't hold.
+NUMBER_MARK = "\ue000"
+
+# A character beyond the first plane as Python 2 writes it, or what may stand between two such.
+_WIDE_PARTS = r"\\U[0-9a-fA-F]{8}|[^\\]++|\\[\s\S]?"
+
 # A number that is a dict value: after a colon, before a comma or closing bracket.
 _VALUE_NUMBER = r"(:\s*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}\]])"
 
@@ -75,21 +79,34 @@ def _bare_to_json(t: Column, quote_numbers: bool = False) -> Column:
     """Rewrite Python literals in bare text; outside strings these words are only literals.
 
     With ``quote_numbers`` every numeric dict value becomes a JSON string holding
-    its exact source text, so parsing into string fields keeps ``1.5e-05`` as
-    written instead of the JSON reader's own rendering.
+    ``NUMBER_MARK`` and its exact source text, so parsing into string fields keeps
+    ``1.5e-05`` as written instead of the JSON reader's own rendering.
     """
     fixed = F.replace(F.replace(F.replace(t, F.lit("True"), F.lit("true")),
                                 F.lit("False"), F.lit("false")), F.lit("None"), F.lit("null"))
     fixed = F.when(t.rlike(r"\d[lL]"), F.regexp_replace(fixed, r"(?<![\w.])(\d+)[lL]\b", "$1")).otherwise(fixed)
     if quote_numbers:
-        fixed = F.when(F.instr(fixed, ":") > 0, F.regexp_replace(fixed, _VALUE_NUMBER, '$1"$2"')).otherwise(fixed)
+        fixed = F.when(F.instr(fixed, ":") > 0, F.regexp_replace(fixed, _VALUE_NUMBER, f'$1"{NUMBER_MARK}$2"')).otherwise(fixed)
     return fixed
 
 
+def plain_text(value: Column) -> Column:
+    """A parsed value as the payload has it, without the mark of a number."""
+    return F.replace(value, F.lit(NUMBER_MARK), F.lit(""))
+
+
+def _wide_letters(text: Column) -> Column:
+    """Put the character itself in place of each ``\\UXXXXXXXX`` escape."""
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_WIDE_PARTS), 0), lambda part: F.when(
+        part.startswith("\\U") & (F.length(part) == 10), F.decode(F.unhex(F.substring(part, 3, 8)), "UTF-32"))
+        .otherwise(part))
+    return F.when(F.instr(text, "\\U") > 0, F.array_join(parts, "")).otherwise(text)
+
+
 def tokens_to_json(toks: Column, quote_numbers: bool = False) -> Column:
-    """Join rewritten tokens into JSON text, keeping the stored spellings of two keys.
+    """Join rewritten tokens into JSON text.
 
-    ``quote_numbers`` turns numeric dict values into strings of their source text
+    ``quote_numbers`` turns numeric dict values into marked strings of their source text
     (see ``_bare_to_json``); the result then parses with exact number text.
     """
     joined = F.array_join(
@@ -100,27 +117,32 @@ def tokens_to_json(toks: Column, quote_numbers: bool = False) -> Column:
     unescaped = F.regexp_replace(joined, _EVEN_BACKSLASHES + r"\\'", "$1'")
     unescaped = F.regexp_replace(unescaped, _EVEN_BACKSLASHES + r"\\x([0-9a-fA-F]{2})", "$1\\\\u00$2")
     unescaped = F.regexp_replace(unescaped, _EVEN_BACKSLASHES + r"\\U0000([0-9a-fA-F]{4})", "$1\\\\u$2")
-    text = F.when(F.instr(joined, "\\") > 0, unescaped).otherwise(joined)
-    text = F.regexp_replace(text, r'"third_party"(\s*+:\s*+)true\b', '"third_party"$1"True"')
-    text = F.regexp_replace(text, r'"third_party"(\s*+:\s*+)false\b', '"third_party"$1"False"')
-    text = F.regexp_replace(text, r'"document"(\s*+:\s*+)null\b', '"document"$1"None"')
-    return text
+    return F.when(F.instr(joined, "\\") > 0, _wide_letters(unescaped)).otherwise(joined)
 
 
-def tokens_complete(toks: Column) -> Column:
-    """True when no string is left open and brackets outside strings balance.
+def is_one_value(json: Column) -> Column:
+    """True when the text is exactly one complete JSON value.
 
-    A truncated payload always fails one of the two, even when the JSON reader
-    would accept the complete prefix of an unclosed array. A left-open string
-    leaves a lone quote token.
+    As the first of two elements of a list it must leave room for the second: cut-off text
+    swallows it, and anything after the value adds an element or breaks the list.
     """
-    bare = F.array_join(F.filter(toks, lambda t: ~_is_string(t)), "")
-    skeleton = F.regexp_replace(bare, r"""[^\[\]{}'"]++""", "")
-    opens = F.length(F.regexp_replace(skeleton, r"""[\]}'"]++""", ""))
-    closes = F.length(F.regexp_replace(skeleton, r"""[\[{'"]++""", ""))
-    return (F.length(skeleton) == opens + closes) & (opens == closes)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), json, F.lit(", 0]")), "array<string>", strict)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
+# From a record's source to one of its keys: other keys and values, of which none is an object.
+_IN_SOURCE = r'("source"\s*+:\s*+\{(?:[^"{}]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*?'
+
+
+def stored_spelling(json: Column) -> Column:
+    """Repaired text with two values of a record's source as the stored flat row spells them: a boolean ``third_party``
+    becomes ``"True"`` or ``"False"``, and a null ``document`` becomes ``"None"``, which tells it from an absent one."""
+    json = F.regexp_replace(json, _IN_SOURCE + r'"third_party"\s*+:\s*+)true\b', '$1"True"')
+    json = F.regexp_replace(json, _IN_SOURCE + r'"third_party"\s*+:\s*+)false\b', '$1"False"')
+    return F.regexp_replace(json, _IN_SOURCE + r'"document"\s*+:\s*+)null\b', '$1"None"')
 
 
 def repair_json(text: Column) -> Column:
     """JSON text with the same meaning as the Python literal (or JSON) ``text``."""
-    return tokens_to_json(tokens(text))
+    return stored_spelling(tokens_to_json(tokens(text)))

@@ -64,7 +64,7 @@ def series_entries(messages: DataFrame, declared_only: bool = False) -> DataFram
     """One row per series entry of every metric of every record.
 
     Columns: the message position, ``record_index``, ``name``, ``type``, ``metric``,
-    ``units``, ``entry_index``, ``time_key`` (key text) and ``reading`` (number text).
+    ``units``, ``entry_index``, ``time_key`` (key text), ``reading`` (its text) and ``is_number``.
     """
     metrics = P.metric_entries(message_records(messages), POSITION)
     if declared_only:
@@ -77,7 +77,7 @@ def reading_candidates(messages: DataFrame) -> DataFrame:
     entries = series_entries(messages).where(F.col("name").isNotNull())
     return (entries
             .withColumn("reading_time", P.reading_time(F.col("time_key")))
-            .withColumn("value", P.number_value(F.col("reading")))
+            .withColumn("value", F.when(F.col("is_number"), P.number_value(F.col("reading"))))
             .where(F.col("reading_time").isNotNull() & F.col("value").isNotNull()))
 
 

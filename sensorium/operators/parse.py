@@ -27,7 +27,7 @@ def parse_messages(messages: DataFrame, value: str = "value", with_json: bool =
     and has no records. ``json`` and ``records`` are null for unreadable messages.
 
     Numbers that are dict values (readings, sensor height) are parsed from their
-    source text, so they keep it exactly. ``json`` (the repaired text with JSON
+    source text, so they keep it exactly, with a mark before it that ``plain_text`` takes off. ``json`` (the repaired text with JSON
     numbers) is only built when ``with_json`` is set.
 
     Metric bodies are parsed as typed structs in the same pass. A record whose
@@ -40,8 +40,9 @@ def parse_messages(messages: DataFrame, value: str = "value", with_json: bool =
     """
     df = messages.withColumn("_tokens", payload.tokens(F.col(value)))
     df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens"), quote_numbers=True))
-            .withColumn("_plain", payload.tokens_to_json(F.col("_tokens")) if with_json else F.lit(None).cast("string"))
-            .withColumn("_complete", payload.tokens_complete(F.col("_tokens")))
+            .withColumn("_plain", payload.stored_spelling(payload.tokens_to_json(F.col("_tokens"))) if with_json
+                        else F.lit(None).cast("string"))
+            .withColumn("_complete", payload.is_one_value(F.col("_json")))
             .drop("_tokens"))
     df = df.withColumn("_typed", F.from_json(F.col("_json"), MESSAGE_SCHEMA))
     retry = F.coalesce(F.exists(F.col("_typed"), lambda r: r["data"].isNull()), F.lit(False))
@@ -68,7 +69,7 @@ def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 def bool_text(c: Column) -> Column:
     """Booleans read from JSON as 'true'/'false' are stored as 'True'/'False'."""
-    return F.when(c == "true", F.lit("True")).when(c == "false", F.lit("False")).otherwise(c)
+    return F.when(c == "true", F.lit("True")).when(c == "false", F.lit("False")).otherwise(payload.plain_text(c))
 
 
 def metric_body(record: Column, metric: str) -> Column:
@@ -78,27 +79,30 @@ def metric_body(record: Column, metric: str) -> Column:
 
 def last_value(series: Column) -> Column:
     """The value of the last entry in written order (null if empty)."""
-    return F.try_element_at(F.map_values(series), F.lit(-1))
+    return payload.plain_text(F.try_element_at(F.map_values(series), F.lit(-1)))
 
 
 def latest_value(series: Column) -> Column:
     """The value of the entry with the greatest time key (keys compare as text)."""
-    return F.array_max(F.map_entries(series))["value"]
+    return payload.plain_text(F.array_max(F.map_entries(series))["value"])
 
 
 def attribute_columns(record: Column) -> dict[str, Column]:
     """The nine non-metric attributes of the flat row (before filling)."""
-    source = record["source"]
+    def source(key: str) -> Column:
+        return payload.plain_text(F.try_element_at(record["source"], F.lit(key)))
+
+    document = F.when(F.map_contains_key(record["source"], "document"), F.coalesce(source("document"), F.lit("None")))
     return {
         "active": bool_text(record["active"]),
-        "type": record["type"],
+        "type": payload.plain_text(record["type"]),
         "coordinates": record["geom"]["coordinates"],
-        "sensor_height": record["sensor_height"],
-        "source_name": source["fancy_name"],
-        "db_name": source["db_name"],
-        "document": source["document"],
-        "webDisplay": source["web_display_name"],
-        "third_party": bool_text(source["third_party"]),
+        "sensor_height": payload.plain_text(record["sensor_height"]),
+        "source_name": source("fancy_name"),
+        "db_name": source("db_name"),
+        "document": document,
+        "webDisplay": source("web_display_name"),
+        "third_party": bool_text(source("third_party")),
     }
 
 
@@ -111,7 +115,7 @@ def flat_columns(record: Column, pick: str = "last") -> list[Column]:
     """
     picker = last_value if pick == "last" else latest_value
     exprs = dict(attribute_columns(record))
-    exprs["name"] = record["name"]
+    exprs["name"] = payload.plain_text(record["name"])
     for metric, column in DECLARED_METRICS.items():
         exprs[column] = picker(metric_body(record, metric)["data"])
     return [F.coalesce(exprs[c], F.lit(MISSING)).alias(c) for c in FLAT_COLUMNS]
@@ -130,21 +134,24 @@ def metric_entries(records: DataFrame, keep: list[str]) -> DataFrame:
     bodies = F.transform(F.map_entries(F.col("record")["data"]),
                          lambda e: F.struct(e["key"].alias("metric"), e["value"].alias("body")))
     df = (records.select(*keep, F.col("record_index"),
-                         F.col("record")["name"].alias("name"), F.col("record")["type"].alias("type"),
+                         payload.plain_text(F.col("record")["name"]).alias("name"),
+                         payload.plain_text(F.col("record")["type"]).alias("type"),
                          F.col("record")["geom"]["coordinates"].alias("coordinates"),
                          F.explode_outer(bodies).alias("m"))
           .where(F.col("m").isNotNull()))
     return df.select(*keep, "record_index", "name", "type", "coordinates",
                      F.col("m")["metric"].alias("metric"),
-                     F.col("m")["body"]["meta"]["units"].alias("units"),
+                     payload.plain_text(F.col("m")["body"]["meta"]["units"]).alias("units"),
                      F.col("m")["body"]["data"].alias("series"))
 
 
 def series_entries(metrics: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per series entry: ``entry_index``, ``time_key`` and ``reading`` (number text)."""
-    return (metrics.select(*keep, "record_index", "name", "type", "coordinates", "metric", "units",
-                           F.posexplode_outer(F.col("series")).alias("entry_index", "time_key", "reading"))
-            .where(F.col("entry_index").isNotNull()))
+    """One row per series entry: ``entry_index``, ``time_key``, ``reading`` (its text) and ``is_number``."""
+    entries = (metrics.select(*keep, "record_index", "name", "type", "coordinates", "metric", "units",
+                              F.posexplode_outer(F.col("series")).alias("entry_index", "time_key", "_reading"))
+               .where(F.col("entry_index").isNotNull()))
+    return (entries.withColumn("reading", payload.plain_text(F.col("_reading")))
+            .withColumn("is_number", F.col("_reading").startswith(payload.NUMBER_MARK)).drop("_reading"))
 
 
 def reading_time(time_key: Column) -> Column:

@@ -27,11 +27,12 @@ def message_stats(messages: DataFrame) -> DataFrame:
 
     def entries_of(rec):
         return F.aggregate(F.map_values(rec["data"]), F.lit(0).cast("long"),
-                           lambda acc, v: acc + F.coalesce(F.size(v["data"]).cast("long"), F.lit(0).cast("long")))
+                           lambda acc, v: acc + F.coalesce(F.greatest(F.size(v["data"]), F.lit(0)).cast("long"),
+                                                        F.lit(0).cast("long")))
 
     per = parsed.select(
         *MESSAGE_ID, "msg_key", "published_at", "readable",
-        F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.greatest(F.size("records"), F.lit(0)), F.lit(0)).cast("long").alias("records"),
         F.coalesce(F.aggregate("records", F.lit(0).cast("long"),
                                lambda acc, r: acc + F.coalesce(entries_of(r), F.lit(0).cast("long"))),
                    F.lit(0).cast("long")).alias("entries"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorium.functions.payload import plain_text
 from sensorium.operators import messages as M
 from sensorium.operators import parse as P
 from sensorium.operators import sequence as S
@@ -21,7 +22,7 @@ def named_records(messages: DataFrame) -> DataFrame:
     recs = M.message_records(messages)
     attrs = P.attribute_columns(F.col("record"))
     return (recs.where(F.col("record")["name"].isNotNull())
-            .select(*MESSAGE_ID, "published_at", "record_index", F.col("record")["name"].alias("name"),
+            .select(*MESSAGE_ID, "published_at", "record_index", plain_text(F.col("record")["name"]).alias("name"),
                     *[F.coalesce(attrs[a], F.lit(MISSING)).alias(a) for a in ATTRIBUTES]))
 
 
@@ -64,7 +65,7 @@ def undeclared_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics in payloads that the catalog does not declare, with sensors, entries and messages."""
     configure(spark)
     recs = M.message_records(read_messages(spark, folder), MESSAGE_ID)
-    per = recs.select(*MESSAGE_ID, "record_index", F.col("record")["name"].alias("name"),
+    per = recs.select(*MESSAGE_ID, "record_index", plain_text(F.col("record")["name"]).alias("name"),
                       F.explode(F.map_entries(F.col("record")["data"])).alias("m"))
     per = per.select(*MESSAGE_ID, "record_index", "name", F.col("m")["key"].alias("metric"),
                      F.coalesce(F.size(F.col("m")["value"]["data"]), F.lit(0)).alias("entries"))

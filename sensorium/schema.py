@@ -61,13 +61,7 @@ def _record_schema(metric_type: T.DataType) -> T.StructType:
         ])),
         T.StructField("sensor_height", T.StringType()),
         T.StructField("data", T.MapType(T.StringType(), metric_type)),
-        T.StructField("source", T.StructType([
-            T.StructField("fancy_name", T.StringType()),
-            T.StructField("db_name", T.StringType()),
-            T.StructField("document", T.StringType()),
-            T.StructField("web_display_name", T.StringType()),
-            T.StructField("third_party", T.StringType()),
-        ])),
+        T.StructField("source", T.MapType(T.StringType(), T.StringType())),
     ])
 
 

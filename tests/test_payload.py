@@ -114,3 +114,45 @@ def test_repair_round_trips_python_literals(spark, records):
     df = spark.createDataFrame([(text,)], "value string")
     out = df.select(P.payload.repair_json(F.col("value")).alias("j")).first().j
     assert json.loads(out) == json.loads(json.dumps(records))
+
+
+def _parsed(spark, *texts):
+    rows = [(i, "t", 0, None, text, None) for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "msg_offset long, topic string, topic_partition int, msg_key string, "
+                                       "value string, published_at timestamp")
+
+
+def test_only_one_complete_value_is_readable(spark):
+    record = "{u'name': u'a'}"
+    texts = {f"[{record}]": True, record: True, "[]": True, f"[{record}] trailing": False, f"[{record}][{record}]": False,
+             f"[{record}], 0": False, f"[{record}": False, "[{u'name': u'a": False, "": False, "5": False,
+             "[{\"name\": \"a\"}]": True, f"[{record}]]": False, f" [{record}] ": True}
+    rows = P.parse_messages(_parsed(spark, *texts)).select("value", "readable").collect()
+    assert {r.value: r.readable for r in rows} == texts
+
+
+def test_characters_beyond_the_first_plane_are_read(spark):
+    texts = [r"[{u'name': u'smile \U0001f600 \\U0001f600 \xe9'}]"]
+    record = M.message_records(_parsed(spark, *texts)).select("record.name").first()
+    assert record.name == "smile \U0001f600 \\U0001f600 é"
+
+
+def test_text_that_looks_like_a_number_is_no_reading(spark):
+    text = ("[{'name': 'a', 'sensor_height': 2.50, 'data': {'Rain': {'data': {'2024-03-04 00:00:00': 1.5e-05, "
+            "'2024-03-04 00:00:01': '12.5'}}}}]")
+    messages = _parsed(spark, text)
+    assert [(r.value) for r in M.reading_candidates(messages).collect()] == [1.5e-05]
+    flat = M.flat_records(messages).first()
+    assert (flat.Rain, flat.sensor_height) == ("12.5", "2.50")
+    assert {r.reading for r in M.series_entries(messages).collect()} == {"1.5e-05", "12.5"}
+
+
+def test_stored_spelling_is_kept_to_the_source(spark):
+    text = ("[{'name': 'a', 'document': None, 'third_party': True, "
+            "'source': {'fancy_name': 'x {y}', 'document': None, 'third_party': True}}]")
+    out = json.loads(spark.createDataFrame([(text,)], "value string")
+                     .select(P.payload.repair_json(F.col("value")).alias("j")).first().j)[0]
+    assert (out["document"], out["third_party"]) == (None, True)
+    assert (out["source"]["document"], out["source"]["third_party"]) == ("None", "True")
+    flat = M.flat_records(_parsed(spark, text, "[{'source': {'db_name': 'd'}}]")).orderBy("msg_offset").collect()
+    assert [(r.document, r.third_party) for r in flat] == [("None", "True"), ("no_value", "no_value")]
