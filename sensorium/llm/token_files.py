@@ -24,12 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorium.llm.batches import Remembered, column_of, read_documents, steps, texts_of
+from sensorium.llm.batches import column_of, read_documents, steps, texts_of
 from sensorium.llm.models import read_model, tokenizer_file
 from sensorium.session import scratch_path
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
+#: Distinct strings whose ids a worker remembers at most; then it starts anew.
+REMEMBERED = 400_000
 _LONE_SPACE = re.compile(r"(?<! ) (?! )")
 #: How byte-level vocabularies cut a text before they merge.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -43,44 +45,53 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
-class WordIds(Remembered):
-    """Token ids of pre-tokens, as little-endian 32-bit integers."""
+class TextIds(dict):
+    """Token ids, as little-endian 32-bit integers, by the string between two lone spaces.
 
-    def __init__(self, model):
-        super().__init__()
-        self.merge = model.tokenize
-        self.letters = _byte_letters()
-
-    def compute(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.merge(letters)]).tobytes()
-
-
-class TextIds(Remembered):
-    """Token ids of texts, remembered by the string between two lone spaces.
-
-    A byte-level vocabulary's split pattern always cuts before a single space between other characters, so such
-    strings encode alone as they do inside a text.
+    A byte-level vocabulary's split pattern always cuts before a single space between other characters, so such strings
+    encode alone, with their space, as they do inside a text. Each distinct pre-token of a batch is merged once.
     """
 
     def __init__(self, definition: bytes):
         super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self.words = WordIds(self.tokenizer.model)
+        self.letters = _byte_letters()
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.has_special = re.compile("|".join(special) or r"(?!)").search
 
-    def compute(self, unit: str) -> bytes:
-        if self.has_special(unit):
-            return array("I", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.words.__getitem__, PRE_TOKEN.findall(unit)))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        if not text:
-            return b""
-        first, *others = _LONE_SPACE.split(text) if "  " in text else text.split(" ")
-        return b"".join([self[first], *map(self.__getitem__, [" " + x for x in others])])
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of pre-tokens. The byte FF, which no UTF-8 text has, stands between them while they are respelled."""
+        merge = self.tokenizer.model.tokenize
+        spelled = b"\xff".join([word.encode() for word in words]).decode("latin-1").translate(self.letters)
+        return [array("I", [token.id for token in merge(word)]).tobytes() for word in spelled.split("\xff")]
+
+    def _encoded(self, strings: list[str]) -> list[bytes]:
+        cut = [PRE_TOKEN.findall(x) for x in strings]
+        words = {word for own in cut for word in own}
+        ids = {word: self[word[1:]] for word in words if word[0] == " " and word[1:] in self}
+        rest = list(words.difference(ids))
+        ids.update(zip(rest, self._merged(rest)))
+        return [b"".join(map(ids.__getitem__, own)) if not self.has_special(x) else
+                array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes()
+                for x, own in zip(strings, cut)]
+
+    def learn(self, units: set[str]) -> None:
+        """Encode the strings that aren't known yet, each with a space before it."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = units.difference(self)
+        words = [x for x in new if x.isalpha()]
+        if words:
+            self.update(zip(words, self._merged([" " + x for x in words])))
+        others = list(new.difference(words))
+        self.update(zip(others, self._encoded([" " + x for x in others])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        units = [_LONE_SPACE.split(text) if "  " in text else text.split(" ") for text in texts]
+        first = self._encoded([own.pop(0) for own in units])
+        self.learn(set().union(*units))
+        return [start + b"".join(map(self.__getitem__, own)) for start, own in zip(first, units)]
 
 
 _encoders: dict[int, TextIds] = {}
@@ -108,7 +119,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         encoder = _encoder(definition.value)
         part, first = TaskContext.get().partitionId(), 0
         for batch in steps(batches):
-            ids = [encoder.encode(text) + end for text in texts_of(batch)]
+            ids = [own + end for own in encoder.encode(texts_of(batch))]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             ends = np.concatenate([[0], np.cumsum(sizes)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
