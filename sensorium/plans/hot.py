@@ -187,7 +187,7 @@ def batch_merge_messages(spark: SparkSession, folder: str, generation: int = DEF
 def hot_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each generation into few files of distinct rows, then read the table back."""
     table = copy_into_new_table(spark, hot_rows(spark, folder), "compact")
-    table.compact(scratch_path(spark, "compact-staging"))
+    table.compact(scratch_path(spark, "compact-staging"), table.generations())
     return table.read_with_generation()
 
 
@@ -217,7 +217,7 @@ def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "archive")
     (lines.where(F.col("generation").isNotNull()).select(F.col("line").alias("value"), "generation")
      .write.mode("errorifexists").partitionBy("generation").text(root))
-    A.compact_archive(spark, root, scratch_path(spark, "archive-staging"))
+    A.compact_archive(spark, root, scratch_path(spark, "archive-staging"), scratch_path(spark, "archive-unreadable"))
     keyed = lines.withColumn("_k", F.when(F.col("readable"), K.content_key()))
     return (keyed.where(F.col("generation").isNotNull()).groupBy("generation")
             .agg(F.count("*").alias("lines"), F.sum(F.when(~F.col("readable"), 1).otherwise(0)).alias("bad_lines"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import alerts as AL
+from sensorium.operators.spread import spread_by_size
 from sensorium.operators import messages as M
 from sensorium.operators import rollups as R
 from sensorium.session import configure, scratch_path, shared_root
@@ -70,15 +71,14 @@ def readings_table_build(spark: SparkSession, folder: str, target: str | None =
     return back.select("name", "metric", "reading_time", "value", "units", "type", "day")
 
 
-def write_readings_table(readings: DataFrame, path: str) -> None:
+def write_readings_table(readings: DataFrame, path: str, rows_per_file: int = 10_000_000) -> None:
     """Write readings partitioned by UTC day and metric, replacing only the partitions written.
 
-    Each (day, metric) partition is written by one task group after a shuffle on
-    the partition columns, so a rerun over the same messages rewrites the same
-    partitions with the same rows and leaves every other partition alone.
+    A day of one metric is written by as many tasks as its size asks for. A rerun over the same messages rewrites the
+    same partitions with the same rows and leaves every other partition alone.
     """
-    table = readings.withColumn("day", F.to_date("reading_time"))
-    (table.repartition("day", "metric").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    table = readings.withColumn("day", F.to_date("reading_time")).checkpoint()
+    (spread_by_size(table, ["day", "metric"], rows_per_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "metric").parquet(path))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.functions.payload import is_one_value
+from sensorium.operators.spread import spread_by_size
 from sensorium.schema import FLAT_COLUMNS, MISSING
 
 _LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLAT_COLUMNS])
@@ -30,14 +32,8 @@ def generation_of(path: Column) -> Column:
 
 
 def line_is_object(line: Column) -> Column:
-    """True when the whole line is exactly one JSON object.
-
-    Wrapping the line in brackets makes the JSON reader validate all of it: a
-    truncated object, trailing text or two objects on one line no longer parse.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
-    return (F.coalesce(F.size(wrapped) == 1, F.lit(False))
-            & F.coalesce(F.ltrim(line).startswith("{"), F.lit(False)))
+    """True when the whole line is exactly one JSON object."""
+    return is_one_value(line) & F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, line: str = "line", path: str = "archive_path") -> DataFrame:
@@ -64,17 +60,20 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("archive_path"), F.col("value").alias("line")))
 
 
-def compact_archive(spark: SparkSession, root: str, staging: str) -> None:
+def compact_archive(spark: SparkSession, root: str, staging: str, quarantine: str,
+                    rows_per_file: int = 5_000_000) -> None:
     """Rewrite every archived generation as its distinct readable rows.
 
-    The distinct rows are written completely to ``staging`` (a new folder) first;
-    only then does a dynamic-partition overwrite replace each generation folder of
-    the archive, leaving generations it does not write untouched. Unreadable
-    lines are dropped from the rewritten archive.
+    Unreadable lines are kept in ``quarantine`` (a new folder) with the file they stood in. The distinct rows are
+    written completely to ``staging`` (a new folder) too; only then does a dynamic-partition overwrite replace each
+    generation folder of the archive, leaving generations it does not write untouched. A large generation is spread
+    over several files by a hash of its rows.
     """
-    rows = parse_lines(read_lines(spark, root)).where("readable").where(F.col("generation").isNotNull())
-    (rows.select(*FLAT_COLUMNS, "generation").distinct()
-     .repartition("generation").write.mode("errorifexists").partitionBy("generation").json(staging))
+    lines = parse_lines(read_lines(spark, root))
+    (lines.where(~F.col("readable")).select("archive_path", "generation", "line")
+     .write.mode("errorifexists").parquet(quarantine))
+    rows = lines.where("readable").where(F.col("generation").isNotNull()).select(*FLAT_COLUMNS, "generation").distinct()
+    (spread_by_size(rows, ["generation"], rows_per_file).write.mode("errorifexists").partitionBy("generation").json(staging))
     schema = ", ".join(f"`{c}` string" for c in FLAT_COLUMNS) + ", generation bigint"
     (spark.read.schema(schema).json(staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("generation").json(root))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorium.operators.keys import content_key
+from sensorium.operators.spread import spread_by_size
 from sensorium.schema import FLAT_COLUMNS
 
 STORED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLAT_COLUMNS]
@@ -164,7 +165,7 @@ class HotTable:
         """
         new = self.new_rows(rows, generations).select(*FLAT_COLUMNS, "key", "generation")
         if files_per_generation:
-            new = new.repartition(files_per_generation, "generation")
+            new = new.repartition(files_per_generation, "generation", "key")
         new.write.mode("append").partitionBy("generation").parquet(self.path)
 
     def merge(self, rows: DataFrame, generation: int) -> None:
@@ -186,23 +187,19 @@ class HotTable:
         for g in gens:
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (generation={int(g)}) SELECT {empty} WHERE false")
 
-    def compact(self, staging: str, rows_per_file: int = 5_000_000) -> DataFrame:
-        """Rewrite each generation as its distinct rows in few files.
+    def compact(self, staging: str, generations: list[int] | None = None, rows_per_file: int = 5_000_000) -> DataFrame:
+        """Rewrite generations as their distinct rows in few files, by default all but the newest.
 
+        The newest one may still receive rows, which an overwrite would lose; name it only while nothing is merged.
         The distinct rows are first written completely to ``staging`` (a new
         folder); only then does a dynamic-partition overwrite replace each
         generation's files with the staged ones, touching no other partition.
         Returns per-generation row counts before and after.
         """
-        stored = self.read_stored()
+        chosen = self.generations()[:-1] if generations is None else generations
+        stored = self.read_stored().where(F.col("generation").isin(chosen))
         distinct = (stored.select(*FLAT_COLUMNS, "generation").distinct().withColumn("key", content_key()))
-        counts = (distinct.groupBy("generation").agg(F.count("*").alias("rows"))
-                  .withColumn("files", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))))
-        # One row per generation: the table keeps only recent hours, so this side stays tiny.
-        staged_rows = (distinct.join(F.broadcast(counts.select("generation", "files")), "generation")
-                       .withColumn("_part", F.pmod(F.xxhash64("key"), F.col("files"))))
-        (staged_rows.repartition("generation", "_part").drop("_part", "files")
-         .select(*FLAT_COLUMNS, "key", "generation")
+        (spread_by_size(distinct, ["generation"], rows_per_file).select(*FLAT_COLUMNS, "key", "generation")
          .write.mode("errorifexists").partitionBy("generation").parquet(staging))
         staged = self.spark.read.schema(STORED_SCHEMA).option("basePath", staging).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -91,7 +91,7 @@ def test_compaction_keeps_distinct_content(spark, table):
     for _ in range(3):
         _rows(spark, ["A", "B"], 2024030100).withColumn("key", F.lit("x")).select(
             *FLAT_COLUMNS, "key", "generation").write.mode("append").partitionBy("generation").parquet(table.path)
-    table.compact(scratch_path(spark, "test-staging"))
+    table.compact(scratch_path(spark, "test-staging"), table.generations())
     assert sorted((r.name, r.generation) for r in table.read_with_generation().collect()) == [
         ("A", 2024030100), ("B", 2024030100)]
 
@@ -116,3 +116,42 @@ def test_readings_table_rerun_replaces_partitions(spark, small):
     first = sorted(tuple(r) for r in readings.readings_table_build(spark, small, target).collect())
     again = sorted(tuple(r) for r in readings.readings_table_build(spark, small, target).collect())
     assert first == again and len(first) == len(set(first))
+
+
+def test_rollover_adds_rows_merged_after_the_first_export(spark, table):
+    root = scratch_path(spark, "test-archive")
+    table.merge(_rows(spark, ["A", "B"]), 2024030100)
+    table.merge(_rows(spark, ["Z"]), 2024030101)
+    retention.rollover(table, root)
+    table.merge(_rows(spark, ["B", "C"]), 2024030100)
+    retention.rollover(table, root)
+    assert _names(retention.archived_rows(spark, root, 2024030100)) == ["A", "B", "C"]
+    assert table.generations() == [2024030101]
+
+
+def test_compaction_leaves_the_newest_generation_alone(spark, table):
+    for generation in (2024030100, 2024030101):
+        for _ in range(2):
+            _rows(spark, ["A"], generation).withColumn("key", F.lit("x")).select(
+                *FLAT_COLUMNS, "key", "generation").write.mode("append").partitionBy("generation").parquet(table.path)
+    table.compact(scratch_path(spark, "test-staging"))
+    assert sorted(r.generation for r in table.read_with_generation().collect()) == [2024030100, 2024030101, 2024030101]
+
+
+def test_large_generation_is_written_to_several_files(spark, table):
+    table.merge(_rows(spark, [f"s{i}" for i in range(200)]), 2024030100)
+    table.compact(scratch_path(spark, "test-staging"), [2024030100], rows_per_file=50)
+    stored = table.read_stored()
+    assert stored.count() == 200 and len(stored.inputFiles()) > 1
+
+
+def test_archive_compaction_keeps_unreadable_lines(spark):
+    root, quarantine = scratch_path(spark, "test-archive"), scratch_path(spark, "test-quarantine")
+    # Made-up lines, some broken in ways that a lenient reader would accept.
+    bad = ["{'name': 'q'}", '{"name": "a"}]', '{"name": NaN}', '{"name": "cut', '"text"', ""]
+    good = ['{"name": "a"}', '\t{"name": "b"} ', '{"name": "a"}']
+    (spark.createDataFrame([(x, 2024030100) for x in bad + good], "value string, generation bigint").coalesce(1)
+     .write.partitionBy("generation").text(root))
+    A.compact_archive(spark, root, scratch_path(spark, "test-staging"), quarantine)
+    assert _names(retention.archived_rows(spark, root, 2024030100)) == ["a", "b"]
+    assert sorted(r.line for r in spark.read.parquet(quarantine).collect()) == sorted(bad)
