@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -186,15 +188,17 @@ def normalised(text: str) -> Traced | None:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans of personal data that only shows once the text is normalised and that no plain span touches."""
+    """Spans of personal data that only shows, or only shows whole, once the text is normalised: those that don't lie
+    within a plain span."""
     traced = normalised(text)
     if traced is None:
         return {kind: [] for kind in KINDS}
-    taken = [span for spans in plain.values() for span in spans]
+    taken = sorted(span for spans in plain.values() for span in spans)
+    starts, ends = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
     found = {}
     for kind, spans in plain_spans(traced.text).items():
         sources = (traced.source(span) for span in spans)
-        found[kind] = [(a, b) for a, b in sources if not any(a < end and start < b for start, end in taken)]
+        found[kind] = [(a, b) for a, b in sources if b > ends[bisect_right(starts, a)]]
     return found
 
 
