@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorium.operators import keys as K
 from sensorium.operators import retention
 from sensorium.operators.parse import number_value
-from sensorium.schema import FLAT_COLUMNS
+from sensorium.schema import DECLARED_METRICS, FLAT_COLUMNS
 from sensorium.session import configure, scratch_path
 from sensorium.sources import archive as A
 from sensorium.sources.hot_table import HotTable
@@ -235,6 +235,33 @@ def hot_archive_overlap(spark: SparkSession, folder: str) -> DataFrame:
                                                         "archive_copies")
 
 
+def archive_restore_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Generations that the archive holds and the hot table lacks, with what a restore of each would read and add."""
+    lines = archive_frame(spark, folder).where(F.col("generation").isNotNull())
+    keyed = lines.withColumn("_k", F.when(F.col("readable"), K.content_key()))
+    sizes = keyed.groupBy("generation").agg(
+        F.countDistinct("archive_path").alias("files"), F.count("*").alias("lines"),
+        F.count_if(~F.col("readable")).alias("bad_lines"), F.countDistinct("_k").alias("restore_rows"),
+        F.sum(F.octet_length("line")).cast("bigint").alias("bytes"))
+    return sizes.join(hot_rows(spark, folder).select("generation").distinct(), "generation", "left_anti")
+
+
+def stored_metric_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metric's sensors, readings and range per stored hour, over the archive and the hot table as one history.
+
+    A row that an interrupted rollover left in both counts once.
+    """
+    columns = ["generation", *FLAT_COLUMNS]
+    archived = archive_frame(spark, folder).where("readable").where(F.col("generation").isNotNull())
+    history = hot_rows(spark, folder).select(*columns).unionByName(archived.select(*columns)).distinct()
+    texts = history.unpivot(["generation", "name"], list(DECLARED_METRICS.values()), "metric", "text")
+    numbers = texts.withColumn("value", number_value(F.col("text"))).where(F.col("value").isNotNull())
+    return numbers.groupBy("generation", "metric").agg(
+        F.countDistinct("name").alias("sensors"), F.count("*").alias("readings"), F.min("value").alias("min_value"),
+        F.avg("value").alias("avg_value"), F.max("value").alias("max_value"))
+
+
+
 # ---- independent SQL answers over the stored tables (DuckDB dialect), used by the tests ----
 
 _COLS = ", ".join(FLAT_COLUMNS)

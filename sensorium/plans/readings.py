@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators import alerts as AL
-from sensorium.operators.spread import spread_by_size
 from sensorium.operators import messages as M
 from sensorium.operators import rollups as R
+from sensorium.operators.spread import spread_by_size
 from sensorium.session import configure, scratch_path, shared_root
 from sensorium.sources.tables import read_messages, read_table
 
@@ -214,3 +214,29 @@ def sensor_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("name", "day", "readings", "metrics",
                       F.coalesce("threshold_alerts", F.lit(0)).alias("threshold_alerts"),
                       F.coalesce("spikes", F.lit(0)).alias("spikes"), "longest_gap_s")
+
+
+def wind_pairs(readings: DataFrame, within_s: int = 60) -> DataFrame:
+    """Each wind speed with the direction of the same sensor nearest to it in time, at most ``within_s`` seconds off; of
+    two equally near, the earlier."""
+    at = F.unix_micros("reading_time")
+    slot = F.floor(at / (within_s * 1_000_000))
+    directions = (readings.where((F.col("metric") == "Wind Direction") & F.col("value").between(0, 360))
+                  .select("name", at.alias("_at"), F.col("value").alias("direction"), slot.alias("_slot")))
+    speeds = (readings.where(F.col("metric") == "Wind Speed")
+              .select("name", at.alias("_time"), F.col("value").alias("speed"),
+                      F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot")))
+    away = F.abs(F.col("_at") - F.col("_time"))
+    near = speeds.join(directions, ["name", "_slot"]).where(away <= within_s * 1_000_000)
+    return (near.groupBy("name", "_time", "speed").agg(F.min_by("direction", F.struct(away, "_at")).alias("direction"))
+            .select("name", "speed", "direction"))
+
+
+def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how hard the wind blows from each of 16 directions, per sensor. Sector 0 is centred on north."""
+    pairs = wind_pairs(readings_frame(spark, folder, materialize=True))
+    sector = (F.floor((F.col("direction") + 11.25) / 22.5) % 16).cast("int")
+    counts = pairs.groupBy("name", sector.alias("sector")).agg(
+        F.count("*").alias("n"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("name"))
+    return counts.select("name", "sector", "n", share.alias("share"), "avg_speed", "max_speed")
