@@ -72,25 +72,23 @@ def sensor_uptime(readings: DataFrame, start: str, end: str, hours: int) -> Data
             .withColumn("uptime", F.col("active_hours") / F.lit(float(hours))))
 
 
-def exact_percentiles(readings: DataFrame, qs=(0.5, 0.9, 0.99), slices: int = 4096) -> DataFrame:
+def exact_percentiles(readings: DataFrame, qs=(0.5, 0.9, 0.99), slices: int = 64) -> DataFrame:
     """Exact nearest-rank percentiles per metric, with count, min and max.
 
     Readings are reduced to (metric, value, count). The running count over a
     metric's values, in value order, then finds for each q the smallest value
     whose running count reaches ceil(q * n). The running count is two-level, as
-    in the sequence operators: values are numbered inside equal-width value
-    slices of their metric, and summed in fixed-size chunks, so no task holds all
-    distinct values of a metric.
+    in the sequence operators: values are numbered inside slices of their metric that
+    hold about equally many distinct values, wherever these lie, and summed in
+    fixed-size chunks, so no task holds all distinct values of a metric.
     """
     from sensorium.operators import sequence as S
 
-    counts = readings.groupBy("metric", "value").agg(F.count("*").cast("double").alias("c"))
-    span = counts.groupBy("metric").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                                        F.sum("c").alias("n"))
+    counts = readings.groupBy("metric", "value").agg(F.count("*").cast("double").alias("c")).checkpoint()
+    cuts = F.percentile_approx("value", [i / slices for i in range(1, slices)])
+    span = counts.groupBy("metric").agg(cuts.alias("_cuts"), F.sum("c").alias("n"))
     sliced = counts.join(span, "metric")
-    slice_of = F.when(F.col("_hi") > F.col("_lo"),
-                      F.width_bucket(F.col("value"), F.col("_lo"), F.col("_hi") + F.lit(1e-9) * F.abs(F.col("_hi"))
-                                     + F.lit(1e-300), F.lit(slices))).otherwise(F.lit(0))
+    slice_of = F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))
     numbered = S.number_rows(sliced, ["metric"], ["value"], slice_of)
     running = S.cumulative_sums(numbered, ["metric"], ["c"]).withColumn("cum", F.col("cum_c") + F.col("c"))
     aggs = [F.first("n").cast("long").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]

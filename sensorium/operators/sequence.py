@@ -5,9 +5,8 @@ task, so a sensor holding a third of the readings would be sorted by a single
 task. Instead:
 
 * ``number_rows`` numbers rows inside (key, time slice) partitions and adds each
-  slice's offset, a running count over the small per-slice count table;
-* ``with_previous`` joins each row to the row numbered one lower; the join
-  shuffles on (key, sequence number), which spreads a hot key over all tasks;
+  slice's offset, a running count over the small per-slice table; the value of the
+  row before comes along, from the same sort or from that table;
 * ``rolling_previous`` evaluates a frame of the N preceding rows inside fixed-size
   chunks of the sequence, each chunk carrying the N rows before it;
 * ``run_ids`` numbers runs (islands) with the same two-level running count.
@@ -24,29 +23,30 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1 << 20
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[str], slice_expr: Column,
-                seq: str = "_seq") -> DataFrame:
-    """Add ``seq``: the 1-based position of each row within its key in ``order``.
+def number_rows(df: DataFrame, keys: list[str], order: list[str], slice_expr: Column, seq: str = "_seq",
+                previous: list[str] | None = None) -> DataFrame:
+    """Add ``seq``: the 1-based position of each row within its key in ``order``, and ``prev_<column>`` for each column
+    in ``previous``: its value in the row before, within the key.
 
     ``slice_expr`` cuts a key's rows into ordered slices (for example the hour of
-    the reading time); it must be monotone in ``order``.
+    the reading time); it must be monotone in ``order``. The row before a slice's first
+    row is the last one of the slice before, which the small per-slice table holds.
     """
+    previous = previous or []
     sliced = df.withColumn("_slice", slice_expr)
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("_rn", F.row_number().over(w))
-    counts = numbered.groupBy(*keys, "_slice").agg(F.max("_rn").alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    return (numbered.join(offsets, keys + ["_slice"])
-            .withColumn(seq, (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop("_off", "_rn", "_slice"))
-
-
-def with_previous(df: DataFrame, keys: list[str], cols: list[str], seq: str = "_seq",
-                  prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` for each of ``cols``: the value of the row before, within the key."""
-    prev = df.select(*keys, (F.col(seq) + 1).alias(seq), *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(prev, keys + [seq], "left")
+    numbered = sliced.select("*", F.row_number().over(w).alias("_rn"),
+                             *[F.lag(c).over(w).alias(f"prev_{c}") for c in previous])
+    last = [F.max_by(F.struct(*previous), "_rn").alias("_last")] if previous else []
+    slices = numbered.groupBy(*keys, "_slice").agg(F.max("_rn").alias("_c"), *last)
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(*keys, "_slice", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                            *([F.lag("_last").over(in_order).alias("_before")] if previous else []))
+    joined = numbered.join(offsets, keys + ["_slice"]).withColumn(seq, (F.col("_off") + F.col("_rn")).cast("long"))
+    for c in previous:
+        joined = joined.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_before")[c]).otherwise(F.col(f"prev_{c}")))
+    return joined.drop("_off", "_rn", "_slice", "_before")
 
 
 def _chunked(df: DataFrame, seq: str, chunk_rows: int) -> DataFrame:

@@ -111,7 +111,8 @@ def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.exact_percentiles(readings_frame(spark, folder, materialize=True)).select(
+    shared_root(spark)
+    return R.exact_percentiles(readings_frame(spark, folder)).select(
         "metric", "n", "min_value", "p50", "p90", "p99", "max_value")
 
 
@@ -205,7 +206,7 @@ def sensor_health_daily(spark: SparkSession, folder: str) -> DataFrame:
           .groupBy("name", day).agg(F.count("*").alias("threshold_alerts")))
     sp = AL.spike_alerts(r).groupBy("name", day).agg(F.count("*").alias("spikes"))
     times = r.select("name", "reading_time").distinct()
-    prev = S.with_previous(S.number_rows(times, ["name"], ["reading_time"], S.hour_slice()), ["name"], ["reading_time"])
+    prev = S.number_rows(times, ["name"], ["reading_time"], S.hour_slice(), previous=["reading_time"])
     gaps = (prev.where(F.col("prev_reading_time").isNotNull())
             .groupBy("name", day)
             .agg(F.max(F.col("reading_time").cast("long") - F.col("prev_reading_time").cast("long"))

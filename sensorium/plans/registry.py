@@ -47,9 +47,8 @@ def sensor_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     r = named_records(read_messages(spark, folder)).dropDuplicates(MESSAGE_ID + ["record_index"])
     shared_root(spark)
     r = r.withColumn("_attrs", F.to_json(F.array(*ATTRIBUTES))).checkpoint()
-    n = S.number_rows(r, ["name"], ["published_at", "msg_offset", "record_index"],
-                      F.date_trunc("hour", F.col("published_at")))
-    prev = S.with_previous(n, ["name"], ["_attrs"])
+    prev = S.number_rows(r, ["name"], ["published_at", "msg_offset", "record_index"],
+                      F.date_trunc("hour", F.col("published_at")), previous=["_attrs"])
     starts = F.col("prev__attrs").isNull() | (F.col("_attrs") != F.col("prev__attrs"))
     runs = S.run_ids(prev, ["name"], starts)
     first = F.min_by(F.struct("published_at", *ATTRIBUTES), "_seq")

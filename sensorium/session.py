@@ -49,8 +49,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        # Unset: fall back to a folder under the warehouse, which a cluster keeps on
-        # shared storage, and make it the checkpoint folder for this application.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        # On one machine every folder is shared: use one beside the warehouse.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_sensorium_shared"
         spark.sparkContext.setCheckpointDir(root)
