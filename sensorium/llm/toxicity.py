@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _BEGINNINGS = (4, 5, 6, 7)
 _MARKS = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum()) + "«»„“”‘’¿¡…–—"
 _WORD = re.compile(r"\S+")
 _LANES = 64
+_WORDS_AT_ONCE = 1 << 17
 
 
 def word_features(word: str) -> list[int]:
@@ -95,6 +97,17 @@ def marginals(scores: np.ndarray, starts: np.ndarray, links: np.ndarray) -> tupl
     return toxic, (pairs / pairs.sum(axis=0)).sum(axis=1)
 
 
+def marginals_by_document(scores: np.ndarray, starts: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same, for some documents at a time, so that only the result grows with their number."""
+    toxic, pairs = np.empty(len(scores)), np.zeros(4)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, _WORDS_AT_ONCE)))
+    for i, j in zip(cuts, [*cuts[1:], len(starts)]):
+        begin, end = starts[i], starts[j] if j < len(starts) else len(scores)
+        toxic[begin:end], own = marginals(scores[begin:end], starts[i:j] - begin, links)
+        pairs += own
+    return toxic, pairs
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the word features, of state pairs, and of the document's summary."""
@@ -116,16 +129,16 @@ def _summaries(toxic: np.ndarray, starts: np.ndarray) -> np.ndarray:
                      np.maximum.reduceat(toxic, starts)], axis=1)
 
 
-def _evidence(features: np.ndarray, word: np.ndarray, document: np.ndarray, label: np.ndarray) -> np.ndarray:
+def _evidence(features: np.ndarray, word: np.ndarray, document: np.ndarray, label: np.ndarray,
+              base: float) -> np.ndarray:
     """Features that mark toxic words: seen in more toxic documents than a chance of one in many thousands allows,
-    and there at least four times as often as elsewhere."""
-    seen = np.unique(document.astype(np.int64) * len(features) + word)
-    seen_in, seen_word = np.divmod(seen, len(features))
-    pairs = np.unique((seen_in[:, None] * _BUCKETS + features[seen_word]).ravel())
-    where, feature = np.divmod(pairs, _BUCKETS)
-    toxic = np.bincount(feature, label[where], _BUCKETS)
-    total = np.bincount(feature, minlength=_BUCKETS)
-    base = label.mean()
+    and there at least four times as often as elsewhere. ``base`` is the share of toxic documents."""
+    seen_in, seen_word = np.divmod(np.unique(document * len(features) + word), len(features))
+    toxic, total = np.zeros(_BUCKETS), np.zeros(_BUCKETS)
+    for kind in features.T:
+        where, feature = np.divmod(np.unique(seen_in * _BUCKETS + kind[seen_word]), _BUCKETS)
+        toxic += np.bincount(feature, label[where], _BUCKETS)
+        total += np.bincount(feature, minlength=_BUCKETS)
     with np.errstate(divide="ignore", invalid="ignore"):
         share = np.clip(toxic / total, 1e-9, 1)
         surprise = 2 * total * (share * np.log(share / base)
@@ -142,11 +155,13 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     Without both labels, or without any word that marks toxic documents, every document gets the share of toxic ones.
     """
     label = np.array(labels, float)
-    words = [text.split() or [""] for text in texts]
-    starts = np.cumsum([0, *map(len, words)])
     known: dict[str, int] = {}
-    word = np.fromiter((known.setdefault(x, len(known)) for own in words for x in own), np.int64, starts[-1])
-    features = np.array([word_features(x) for x in known]).reshape(-1, len(_BEGINNINGS) + 1)
+    words = [np.array([known.setdefault(x, len(known)) for x in text.split() or [""]]) for text in texts]
+    starts = np.cumsum([0, *map(len, words)])
+    word = np.concatenate([*words, np.empty(0, np.int64)]).astype(np.int64)
+    width = len(_BEGINNINGS) + 1
+    features = np.fromiter(chain.from_iterable(map(word_features, known)), np.int64, len(known) * width)
+    features = features.reshape(-1, width)
     document = np.repeat(np.arange(len(texts)), np.diff(starts))
     weights, links = np.zeros(_BUCKETS), np.zeros(4)
     share = np.clip(label.mean() if len(label) else 0, 1e-3, 1 - 1e-3)
@@ -155,7 +170,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     if not 0 < label[fitted].sum() < fitted.sum() or not 0 < label[~fitted].sum() < (~fitted).sum():
         return constant
     inside = fitted[document]
-    marks = _evidence(features, word[inside], document[inside], np.where(fitted, label, 0))
+    marks = _evidence(features, word[inside], document[inside], label, label[fitted].mean())
     marked = marks[features].any(axis=1)
     if not marked.any():
         return constant
@@ -174,7 +189,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     weights[0], links[:] = 0, 0
     for _ in range(rounds):
         scores = bias + weights[features].sum(axis=1)
-        toxic, pairs = marginals(scores[chosen], first, links)
+        toxic, pairs = marginals_by_document(scores[chosen], first, links)
         by_word = wanted - np.bincount(chosen, toxic, len(features))
         gradient = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), _BUCKETS) - 0.1 * weights
         gradient[0] = 0
@@ -185,7 +200,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
         links += 0.5 * change / np.sqrt(slope_links)
     weights[0] = bias
     model = ToxicityModel(weights, links, np.zeros(4))
-    toxic, _ = marginals(model_scores(model, features)[word], starts[:-1], links)
+    toxic, _ = marginals_by_document(model_scores(model, features)[word], starts[:-1], links)
     model.summary = logistic_regression(_summaries(toxic, starts[:-1])[~fitted], label[~fitted])
     return model
 
@@ -211,7 +226,7 @@ def score_texts(model: ToxicityModel, known: WordScores, texts: list[str]) -> tu
     words = [text.split() or [""] for text in texts]
     starts = np.cumsum([0, *map(len, words)])
     scores = np.fromiter((x for own in words for x in map(known.__getitem__, own)), float, starts[-1])
-    toxic, _ = marginals(scores, starts[:-1], model.links)
+    toxic, _ = marginals_by_document(scores, starts[:-1], model.links)
     result = model.document_scores(toxic, starts[:-1])
     spans = []
     for text, score, start, end in zip(texts, result, starts, starts[1:]):
