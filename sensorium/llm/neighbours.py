@@ -8,6 +8,9 @@ distance.
 How large that share must be depends on the data, so it is measured: for a sample of vectors the true neighbours are
 known, and the share is set so that ``RECALL`` of them lie in the cells visited. A larger collection needs a smaller
 share, so a sample errs on the safe side.
+
+The sample also bounds the search: a query's neighbours are no farther than those it has in the sample. Cells pass on
+only vectors within that distance, so what a query gathers doesn't grow with the cells it visits.
 """
 
 from __future__ import annotations
@@ -53,7 +56,8 @@ def _centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
 class MultiIndex:
     """Two codebooks, the number of vectors in each cell, and the share of vectors that a search passes."""
 
-    def __init__(self, sample: np.ndarray, total: int, k: int):
+    def __init__(self, ids: np.ndarray, sample: np.ndarray, total: int, k: int):
+        self.sample_ids, self.sample = ids, sample
         self.half = sample.shape[1] // 2
         count = int(np.clip(np.sqrt(total / _CELL_VECTORS), 1, min(_MOST_CENTROIDS, len(sample))))
         self.books = [_centroids(part, count) for part in self._halves(sample)]
@@ -110,8 +114,9 @@ def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(lists.flatten(), np.float64).reshape(len(lists), -1)
 
 
-def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """For each query the ``k`` nearest vectors: rows of queries, ids and exact distances.
+def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+          within: np.ndarray | float = np.inf) -> tuple[np.ndarray, ...]:
+    """For each query the ``k`` nearest vectors ``within`` its distance: rows of queries, ids and exact distances.
 
     The fast formula for distances only sets aside those that are too far for certain.
     """
@@ -120,6 +125,8 @@ def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) ->
     slack = 1e-9 * ((queries ** 2).sum(axis=1) + (vectors ** 2).sum(axis=1).max())
     row, column = np.nonzero(rough <= (limit + slack)[:, None])
     exact = np.sqrt(((queries[row] - vectors[column]) ** 2).sum(axis=1))
+    near = exact <= np.broadcast_to(within, len(queries))[row]
+    row, column, exact = row[near], column[near], exact[near]
     order = np.lexsort((ids[column], exact, row))
     row, column, exact = row[order], column[order], exact[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -155,8 +162,8 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
     result = "query_id bigint, vec_id bigint, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = entries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()
-    index = MultiIndex(np.array([row[0] for row in sample]), total, k)
+    sample = entries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    index = MultiIndex(np.array([row["vec_id"] for row in sample]), np.array([row["embedding"] for row in sample]), total, k)
     context = vectors.sparkSession.sparkContext
     sent = context.broadcast(index)
 
@@ -177,6 +184,20 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
              .select("asked_id", "embedding").checkpoint())
     crowds = -(-asked.count() // PIECE) or 1
 
+    def seeds(batches):
+        for batch in batches:
+            for i, query in enumerate(_matrix(batch, "embedding")):
+                _, ids, exact = _best(query[None], sized.value.sample, sized.value.sample_ids, k + 1)
+                asked_id = column_of(batch, "asked_id").take(pa.array(np.full(len(ids), i)))
+                yield pa.RecordBatch.from_arrays([asked_id, pa.array(ids), pa.array(exact)], ["query_id", "vec_id", "score"])
+
+    in_sample = asked.mapInArrow(seeds, result).checkpoint()
+    bounds = in_sample.groupBy("query_id").agg(F.max("score").alias("within"), F.count("*").alias("n"))
+    # A sample with too few vectors bounds nothing.
+    bounds = bounds.select(F.col("query_id").alias("asked_id"), F.when(F.col("n") > k, F.col("within"))
+                           .otherwise(float("inf")).alias("within"))
+    bounded = asked.join(bounds, "asked_id").select("asked_id", "embedding", "within")
+
     def visits(batches):
         for batch in batches:
             ids, queries = column_of(batch, "asked_id").to_numpy(), _matrix(batch, "embedding")
@@ -188,11 +209,11 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
                 row = pa.array(np.full(len(cell), i))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cell), pa.array(piece), pa.array(np.full(len(cell), ids[i] % crowds)),
-                     column_of(batch, "asked_id").take(row), column_of(batch, "embedding").take(row)],
-                    ["cell", "piece", "crowd", "asked_id", "embedding"])
+                     *(column_of(batch, name).take(row) for name in ("asked_id", "embedding", "within"))],
+                    ["cell", "piece", "crowd", "asked_id", "embedding", "within"])
 
-    visiting = asked.mapInArrow(
-        visits, "cell bigint, piece bigint, crowd bigint, asked_id bigint, embedding array<double>")
+    visiting = bounded.mapInArrow(
+        visits, "cell bigint, piece bigint, crowd bigint, asked_id bigint, embedding array<double>, within double")
 
     def deal(batches):
         for batch in batches:
@@ -208,11 +229,12 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
         if queries.empty or candidates.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         row, ids, exact = _best(np.stack(queries["embedding"]), np.stack(candidates["embedding"]),
-                                candidates["vec_id"].to_numpy(), k + 1)
+                                candidates["vec_id"].to_numpy(), k + 1, queries["within"].to_numpy())
         return pd.DataFrame({"query_id": queries["asked_id"].to_numpy()[row], "vec_id": ids, "score": exact})
 
     keys = ["cell", "piece", "crowd"]
     found = visiting.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, result)
+    found = found.unionByName(in_sample).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     found = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1)
     named = (usable.where(wanted).distinct().withColumnRenamed("vec_id", "own_id").join(asked, "embedding")
