@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,28 @@ ITEM_BYTES = 4 << 20
 #: Blocks whose minima are taken together, so that they stay in the processor's cache.
 _BLOCKS_AT_ONCE = 2048
 
-#: ASCII letters in lower case; other ASCII characters except digits separate words, those beyond ASCII are letters.
-_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+#: ASCII characters other than letters and digits separate words.
+_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+#: So do punctuation, symbols, spaces and control characters beyond ASCII.
+_SEPARATORS = regex.compile(r"[[\p{P}\p{S}\p{Z}\p{Cc}]--[\x00-\x7f]]+", regex.VERSION1)
 _ORDER = np.random.default_rng(4).integers(0, 1 << 64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _MINIMA = np.random.default_rng(5).integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 
 
+def _words(text: str) -> list[bytes]:
+    """The words of a text. Case is folded and not lowered, as capitals spell some small letters with two."""
+    text = text.casefold()
+    if not text.isascii():
+        text = _SEPARATORS.sub(" ", text)
+    return text.encode().translate(_WORD_BYTES).split()
+
+
 def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word shingles of all texts in order, and the place where each text's begin, with the end."""
     words: list[bytes] = []
     counts = []
     for text in texts:
-        own = text.encode().translate(_WORD_BYTES).split()
+        own = _words(text)
         counts.append(len(own))
         words += own
     count = np.array(counts, np.int64)
