@@ -32,7 +32,9 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct strings whose ids a worker remembers at most; then it starts anew.
 REMEMBERED = 400_000
-_LONE_SPACE = re.compile(r"(?<! ) (?! )")
+#: A space before a character that isn't white space always begins a pre-token; one before white space may not.
+_CUT = re.compile(r" (?=\S)")
+_UNCUT = re.compile(r" (?!\S)")
 #: How byte-level vocabularies cut a text before they merge.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -46,10 +48,10 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextIds(dict):
-    """Token ids, as little-endian 32-bit integers, by the string between two lone spaces.
+    """Token ids, as little-endian 32-bit integers, by the string between two spaces at which texts are cut.
 
-    A byte-level vocabulary's split pattern always cuts before a single space between other characters, so such strings
-    encode alone, with their space, as they do inside a text. Each distinct pre-token of a batch is merged once.
+    A byte-level vocabulary's split pattern always cuts before a space that no white space of any kind follows, so such
+    strings encode alone, with their space, as they do inside a text. Each distinct pre-token of a batch is merged once.
     """
 
     def __init__(self, definition: bytes):
@@ -88,7 +90,7 @@ class TextIds(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        units = [_LONE_SPACE.split(text) if "  " in text else text.split(" ") for text in texts]
+        units = [_CUT.split(text) if _UNCUT.search(text) else text.split(" ") for text in texts]
         first = self._encoded([own.pop(0) for own in units])
         self.learn(set().union(*units))
         return [start + b"".join(map(self.__getitem__, own)) for start, own in zip(first, units)]

@@ -17,7 +17,8 @@ from sensorium.session import scratch_path
 
 PIECES, BYTES = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
 ODD = ["", " ", "  ", "a", " a ", "a  b", "x" + " " * 17 + "y", "a\n  b\n", "\t\r\n c", "it's we'll", "² 1½ 23 a_b", "é é",
-       "日本 語 का 😀 \x00 \x1c x", "▁▁ ▁a", "<s> </s> <unk>", "x <|endoftext|>  y", "aaaaaaaaaaaaaaaaaaa", "=" * 70, "WORD!!!*** a,b;c"]
+       "日本 語 का 😀 \x00 \x1c x", "▁▁ ▁a", "<s> </s> <unk>", "x <|endoftext|>  y", "a \u00a0 \u00a0 b", "a \u00a0 ", "a\u00a0 \u2003b  c",
+       "aaaaaaaaaaaaaaaaaaa", "=" * 70, "WORD!!!*** a,b;c"]
 
 
 @pytest.fixture(scope="module")
