@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorium.llm.batches import column_of, read_documents, steps, texts_of
 from sensorium.operators.components import connected_components
@@ -153,24 +154,49 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, distance
     ``doc_id`` that a document reaches over links. Texts without words share the fingerprint 0. Repeated rows are kept
     and share a group. A missing ``doc_id`` is no smallest one: a group of such rows alone has a null component.
     """
+    return _grouped(documents, shingle_words, distance).drop("component")
+
+
+def _grouped(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """The near-duplicate groups with ``component``, a fingerprint that names the group: where an id stands for several
+    texts, groups can share their smallest one."""
     prints = with_fingerprints(documents, shingle_words).checkpoint()
     lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).checkpoint()
     groups = connected_components(close_links(lowest, distance), "a", "b").withColumnRenamed("node", "fingerprint")
     linked = groups.join(lowest, "fingerprint")
     linked = linked.join(linked.groupBy("component").agg(F.min("lowest").alias("reached")), "component")
-    named = (lowest.join(linked.select("fingerprint", "reached"), "fingerprint", "left")
-             .select("fingerprint", F.coalesce("reached", "lowest").alias("component_id")).checkpoint())
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = (lowest.join(linked.select("fingerprint", "component", "reached"), "fingerprint", "left")
+             .select("fingerprint", F.coalesce("reached", "lowest").alias("component_id"),
+                     F.coalesce("component", "fingerprint").alias("component")).checkpoint())
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest ``doc_id``, with all its columns.
+    """Keep of each group of near duplicates one document with the smallest ``doc_id``, with all its columns.
 
-    Rows without a ``doc_id`` stay; repeated rows of one ``doc_id`` stay or go together.
+    Rows without a ``doc_id`` stay. Where an id is repeated, each of its rows is judged by its own text, and one of
+    equal rows is kept.
     """
-    groups = near_duplicate_groups(documents, shingle_words, distance)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*(documents[name] for name in documents.columns))
+    groups = _grouped(documents, shingle_words, distance).where(F.col("doc_id").isNotNull())
+    kept = (groups.where(F.col("doc_id") == F.col("component_id")).groupBy("component")
+            .agg(F.min("doc_id").alias("doc_id"), F.min("fingerprint").alias("_fingerprint")).drop("component"))
+    rows = groups.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    dropped = rows.join(kept.join(rows.where("rows = 1"), "doc_id", "left_semi"), "doc_id", "left_anti").select("doc_id")
+    names = [documents[name] for name in documents.columns]
+    whole = documents.join(dropped, "doc_id", "left_anti").select(*names)
+    repeated = kept.join(rows.where("rows > 1"), "doc_id", "left_semi").checkpoint()
+    if repeated.isEmpty():
+        return whole
+
+    def work(batches):
+        for batch in steps(batches):
+            prints = pa.array([fingerprint(text, shingle_words) for text in texts_of(batch)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, "_fingerprint"])
+
+    schema = StructType([*documents.schema.fields, StructField("_fingerprint", LongType())])
+    judged = documents.join(repeated.select("doc_id").distinct(), "doc_id", "left_semi").select(*names)
+    judged = judged.mapInArrow(work, schema).join(repeated, ["doc_id", "_fingerprint"], "left_semi")
+    return whole.unionByName(judged.dropDuplicates(["doc_id", "_fingerprint"]).select(*documents.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
