@@ -49,10 +49,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     it still is), from rows of ``list_name``, ``entry``, ``changed_at`` and ``listed``.
 
     A change holds until the entry's next one in that list. Of changes at the same time, a listing wins. Rows with a
-    null have no effect. The next change is looked for within a period first and then among the first ones of later
+    null have no effect. Hosts are compared without case, paths with it. The next change is looked for within a period first and then among the first ones of later
     periods, so an entry that changes very often is spread over tasks.
     """
-    entry = F.lower(F.trim("entry"))
+    host = F.substring_index(F.trim("entry"), "/", 1)
+    entry = F.concat(F.lower(host), F.substr(F.trim("entry"), F.length(host) + 1))
     known = changes.select("list_name", entry.alias("entry"), "changed_at", "listed").dropna()
     known = known.groupBy("list_name", "entry", "changed_at").agg(F.max("listed").alias("listed"))
     known = known.withColumn("period", _period(F.col("changed_at")))

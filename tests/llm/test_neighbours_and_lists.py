@@ -79,3 +79,11 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
 def test_covering_entries(spark):
     row = spark.range(1).select(covering_entries(F.lit("http://a.b.c/d/e/f.html?g=/h/"), 2).alias("e")).first()
     assert row.e == ["a.b.c", "b.c", "c", "a.b.c/d/", "a.b.c/d/e/"]
+
+
+def test_folders_are_compared_with_case(spark):
+    urls = ["http://OK.org/Games/x", "http://ok.org/games/x", "http://ok.org/Games"]
+    captures = spark.createDataFrame([(i, url, _day(3)) for i, url in enumerate(urls)],
+                                     "page_id bigint, url string, fetched_at timestamp")
+    found = judge_captures(captures, _changes(spark, [("games", " Ok.org/Games/", _day(0), True)])).collect()
+    assert {r.page_id: r.entries for r in found} == {0: ["ok.org/Games/"], 1: [], 2: []}
