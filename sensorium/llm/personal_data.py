@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -138,21 +138,47 @@ _LOOK_ALIKES |= {"\u3002": ".", "\u2024": ".", "\ufe52": ".", "\ufe6b": "@", "\u
                  "\u2013": "-", "\u2212": "-", "\u00a0": " "}
 #: Soft hyphen, zero-width characters, word joiner and byte-order mark.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
+#: Digits as they are read out in English, French, German and Spanish, also without accents.
+_DIGIT_WORDS = {word: str(digit) for digit, words in enumerate([
+    "zero oh zéro null cero", "one un une eins ein uno una", "two deux zwei zwo dos", "three trois drei tres",
+    "four quatre vier cuatro", "five cinq fünf fuenf funf cinco", "six sechs seis", "seven sept sieben siete",
+    "eight huit acht ocho", "nine neuf neun nueve"]) for word in words.split()}
 
 _ALIKE = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}]")
 _UNSEEN = re.compile(f"[{_INVISIBLE}]+")
-_WORD = "|".join(_DIGIT_WORDS)
-#: Endings that tell an address written in plain words from a sentence with "at" and "dot" in it.
-_ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|us"
+
+
+def _any_case(words: Iterable[str]) -> str:
+    """A pattern for any of some words, longest first. Sets of both cases are searched for faster than without case."""
+    ordered = sorted(words, key=len, reverse=True)
+    return f"(?-i:{'|'.join(''.join(f'[{x}{x.upper()}]' for x in word) for word in ordered)})"
+
+
+_WORD, _PLUS = _any_case(_DIGIT_WORDS), _any_case(["plus", "más", "mas"])
+#: Endings that tell an address written in plain words from a sentence with "at" and "dot" in it: those of all countries
+#: and common others.
+_ENDINGS = "|".join("""
+    com org net edu gov mil info biz mobi app dev xyz tech blog email wiki coop aero museum arpa
+    ac ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl cm
+    cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq
+    gr gs gt gu gw gy hk hm hn hr ht hu ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr
+    ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe
+    pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz tc
+    td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+#: Endings that are English words too. After "point" they go on with a sentence, as in "at this point it".
+_WORD_ENDINGS = ("ad|am|as|at|be|by|do|id|in|is|it|me|my|no|so|to|us|"
+                 "club|cloud|live|name|news|online|pro|shop|site|store|top|world")
+_PLAIN_DOT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto)\s+)"
 _POINT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+)"
+_HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_POINT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
 #: Four digit words or more in a row, as numbers are read out, with "plus" before them or "dot" among them.
-_SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:{_WORD})(?:(?:[\s,-]+|{_POINT})(?:{_WORD})){{3,}}\b", re.IGNORECASE)
-_SPELLED_PART = re.compile(rf"(?P<plus>plus)|(?P<digit>{_WORD})|(?P<point>dot|punkt|punto|point)|.", re.IGNORECASE | re.DOTALL)
+_SPELLED = re.compile(rf"\b(?:{_PLUS}[\s-]+)?{_WORD}(?:(?:[\s,-]+|{_POINT}){_WORD}){{3,}}\b", re.IGNORECASE)
+_SPELLED_PART = re.compile(rf"(?P<plus>{_PLUS})|(?P<digit>{_WORD})|(?P<point>dot|punkt|punto|point)|.", re.IGNORECASE | re.DOTALL)
 #: An address with "at" in brackets, or with "at" and "dot" as words of their own.
 _WRITTEN = re.compile(
     rf"(?<=[A-Za-z0-9_%+-])(?:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}|\.)[A-Za-z0-9])"
-    rf"|\s+at\s+(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}[A-Za-z0-9-]{{1,63}}){{0,3}}{_POINT}(?:{_ENDINGS})\b))", re.IGNORECASE)
+    rf"|\s+at\s+(?={_HOST}{_POINT}(?:{_ENDINGS})\b|(?!(?:the|a|this|that|each|every|one)\s){_HOST}{_PLAIN_DOT}(?:{_WORD_ENDINGS})\b))",
+    re.IGNORECASE)
 _DOT = re.compile(rf"(?<=[A-Za-z0-9]){_POINT}(?=[A-Za-z0-9])", re.IGNORECASE)
 #: Stretches of an address around its @, in which written dots are undone.
 _AROUND_AT = re.compile(rf"[A-Za-z0-9_%+-]{{1,64}}(?:(?:{_POINT}|\.)[A-Za-z0-9_%+-]{{1,64}}){{0,4}}@"
