@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterator, Sequence
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,10 @@ _WORD = (1 << _WORD_BITS) - 1
 _TILE_BITS = 10
 _TILES = 64
 #: Occurrences that are counted together, and distinct phrases or words that a task holds before it passes them on.
-_AT_ONCE = 1 << 22
-_HELD = 1 << 22
+_AT_ONCE = 1 << 20
+_HELD = 1 << 21
+#: Rows that a task hands over at once.
+_ROWS = 1 << 16
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Marks that part two phrases become full stops, A to Z lower case.
 _SPELLING = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"." * 9 + bytes(range(97, 123)))
@@ -57,7 +59,7 @@ def _by_language(batches) -> Iterator[tuple[str, list[bytes]]]:
             yield language, texts.filter(pc.equal(languages, language)).drop_null().to_pylist()
 
 
-def _rows(lang: list, phrase: list[bytes], n: list[int]) -> pa.RecordBatch:
+def _rows(lang: list, phrase: Sequence[bytes], n: Sequence[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()),
                                        pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
@@ -70,7 +72,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
         for language, texts in _by_language(batches):
             own = counts.setdefault(language, Counter())
             own.update(words_and_stops(texts))
-            if sum(map(len, counts.values())) > _HELD // 4:
+            if sum(map(len, counts.values())) > _HELD // 8:
                 yield from passed_on(counts)
                 counts = {}
         yield from passed_on(counts)
@@ -78,8 +80,9 @@ def word_counts(documents: DataFrame) -> DataFrame:
     def passed_on(counts):
         for language, own in counts.items():
             own.pop(b".", None)
-            if own:
-                yield _rows([language] * len(own), list(own), list(own.values()))
+            items = iter(own.items())
+            while some := list(islice(items, _ROWS)):
+                yield _rows([language] * len(some), *zip(*some))
 
     parts = documents.select("lang", "text").mapInArrow(work, _COUNTS)
     return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -244,12 +247,18 @@ def phrase_counts(documents: DataFrame, size: int, least: int, common: list[tupl
             np.add.at(n, place, np.concatenate([x for _, x in counted]))
             ids = np.stack([phrases >> (_WORD_BITS * (size - 1 - i)) & _WORD for i in range(size)])
             rare = (ids >= numbers.common).any(axis=0)
-            some = phrases[~rare]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.nulls(len(some), pa.string()),
-                                              pa.nulls(len(some), pa.string()), pa.array(n[~rare])], names)
-            own = [[numbers.words[i] for i in line] for line in ids[:, rare].T.tolist()]
-            text = _rows([line[0][0] for line in own], [b" ".join(word for _, word in line) for line in own], n[rare])
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.int64()), *text.columns], names)
+            del place
+            known, counts = phrases[~rare], n[~rare]
+            for i in range(0, len(known), _ROWS):
+                some = known[i:i + _ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.nulls(len(some), pa.string()),
+                                                  pa.nulls(len(some), pa.string()), pa.array(counts[i:i + _ROWS])], names)
+            spelled, counts = ids[:, rare].T, n[rare]
+            for i in range(0, len(spelled), _ROWS):
+                own = [[numbers.words[x] for x in line] for line in spelled[i:i + _ROWS].tolist()]
+                text = _rows([line[0][0] for line in own], [b" ".join(word for _, word in line) for line in own],
+                             counts[i:i + _ROWS])
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.int64()), *text.columns], names)
 
         for language, texts in _by_language(batches):
             waiting.append(found(language, texts))
