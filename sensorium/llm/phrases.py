@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.batches import column_of, read_documents, steps
 
-#: Words that get a number known to all tasks, by falling frequency, and pairs that are numbered anew.
+#: Words that get a number known to all tasks, by falling frequency.
 NUMBERED = 1 << 18
 #: Bits of the filter of frequent phrases.
 FILTER_BITS = 26
@@ -122,7 +122,7 @@ def phrase_filter(frequent: DataFrame) -> np.ndarray:
     return packed
 
 
-def most_frequent(frequent: DataFrame, most: int = NUMBERED) -> list[tuple[str, str]]:
+def most_frequent(frequent: DataFrame, most: int = NUMBERED) -> pa.Table:
     """At most ``most`` phrases with their languages, by falling frequency, and none that is rarer than one left out."""
     size = F.floor(F.log2("n") * 16)
     total, least = 0, None
@@ -131,19 +131,23 @@ def most_frequent(frequent: DataFrame, most: int = NUMBERED) -> list[tuple[str,
         if total > most:
             break
         least = own
-    if least is None:
-        return []
-    rows = frequent.where(size >= least).select("lang", "phrase", "n").collect()
-    return [(row[0], row[1]) for row in sorted(rows, key=lambda row: (-row[2], row[0], row[1]))]
+    chosen = frequent.where(size >= least if least is not None else F.lit(False)).select("lang", "phrase", "n")
+    order = [("n", "descending"), ("lang", "ascending"), ("phrase", "ascending")]
+    return chosen.toArrow().sort_by(order).select(["lang", "phrase"])
+
+
+def _pairs(phrases: pa.Table) -> list[tuple[str, bytes]]:
+    """Phrases with their languages, as a task uses them."""
+    return list(zip(phrases["lang"].to_pylist(), phrases["phrase"].cast(pa.binary()).to_pylist()))
 
 
 class WordNumbers:
     """Numbers of words by language: the common ones first, then others that may be frequent as they come up; -1 for
     the rest and for a full stop."""
 
-    def __init__(self, common: list[tuple[str, str]], allowed: np.ndarray):
+    def __init__(self, common: pa.Table, allowed: np.ndarray):
         self.allowed, self.common = allowed, len(common)
-        self.words = [(language, word.encode()) for language, word in common]
+        self.words = _pairs(common)
         self.hashes = array("Q", [_hash(*own) for own in self.words])
         self.languages: dict[str, dict[bytes, int]] = {}
         for i, (language, word) in enumerate(self.words):
@@ -159,6 +163,12 @@ class WordNumbers:
             self.hashes.append(int(hashes[i]))
         return np.fromiter(map(known.get, tokens, repeat(-1)), np.int64, len(tokens))
 
+    def parts(self, phrases: pa.Table) -> np.ndarray:
+        """The numbers of phrases that hold common words only."""
+        ids = ([self.languages[language].get(word, _WORD) for word in phrase.split(b" ")]
+               for language, phrase in _pairs(phrases) if language in self.languages)
+        return np.array([a << _WORD_BITS | b for a, b in ids if max(a, b) < self.common], np.int64)
+
     @property
     def full(self) -> bool:
         return len(self.words) > _WORD // 2
@@ -192,25 +202,20 @@ def count_tiles(row: np.ndarray, column: np.ndarray, rows: np.ndarray) -> tuple[
     return np.concatenate([*phrases, np.empty(0, np.int64)]), np.concatenate([*counts, np.empty(0, np.int64)]), left
 
 
-def phrase_counts(documents: DataFrame, size: int, least: int, common: list[tuple[str, str]],
-                  shorter: DataFrame, words: np.ndarray) -> DataFrame:
+def phrase_counts(documents: DataFrame, size: int, least: int, common: pa.Table, shorter: DataFrame,
+                  words: np.ndarray) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases of ``size`` words that occur ``least`` times or more.
 
     ``shorter`` are the frequent phrases of one word less, ``words`` the filter of frequent words.
     """
-    spark = documents.sparkSession
-    number = {own: i for i, own in enumerate(common)}
-    parts = np.arange(len(common))
-    if size > 2:
-        numbers = [[number.get((language, word), -1) for word in phrase.split(" ")]
-                   for language, phrase in most_frequent(shorter)]
-        parts = np.array([a << _WORD_BITS | b for a, b in numbers if min(a, b) >= 0], np.int64)
+    ranked = most_frequent(shorter, _TILES << _TILE_BITS) if size > 2 else None
     allowed = words if size == 2 else phrase_filter(shorter)
-    sent = spark.sparkContext.broadcast((common, words, allowed, parts))
+    sent = documents.sparkSession.sparkContext.broadcast((common, words, allowed, ranked))
 
     def work(batches):
-        common, words, allowed, parts = sent.value
+        common, words, allowed, ranked = sent.value
         numbers = WordNumbers(common, words)
+        parts = np.arange(len(common)) if ranked is None else numbers.parts(ranked)
         by_number = np.argsort(parts)
         ordered = parts[by_number]
         waiting, counted, size_now, held = [], [], 0, 0
@@ -278,11 +283,11 @@ def phrase_counts(documents: DataFrame, size: int, least: int, common: list[tupl
             yield from passed_on()
 
     def spelled(batches):
-        common = sent.value[0]
+        common = _pairs(sent.value[0])
         for batch in batches:
             ids = column_of(batch, "number").to_numpy()
             lines = [[common[i >> (_WORD_BITS * (size - 1 - k)) & _WORD] for k in range(size)] for i in ids.tolist()]
-            yield _rows([line[0][0] for line in lines], [" ".join(word for _, word in line).encode() for line in lines],
+            yield _rows([line[0][0] for line in lines], [b" ".join(word for _, word in line) for line in lines],
                         column_of(batch, "n"))
 
     names = ["number", "lang", "phrase", "n"]

@@ -49,7 +49,7 @@ def rows():
 
 @pytest.mark.parametrize("numbered", [1 << 18, 6, 0])
 def test_phrases_equal_a_plain_count(spark, rows, monkeypatch, numbered):
-    monkeypatch.setattr(phrases, "most_frequent", lambda frequent, own=phrases.most_frequent: own(frequent, numbered))
+    monkeypatch.setattr(phrases, "most_frequent", lambda frequent, *_, own=phrases.most_frequent: own(frequent, numbered))
     table = spark.createDataFrame([(*row, "other") for row in rows], "lang string, text string, phrase string")
     for keep in (2000, 7):
         found = phrases.collocations(table, least=10, keep=keep)
