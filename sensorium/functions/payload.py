@@ -65,11 +65,14 @@ def _string_to_json(t: Column) -> Column:
 
 
 #: Stands before the text of a number that is kept as a string, which tells it from a string that looks like one.
-#: A character for private use, which payloads don't hold.
+#: A string that begins with this character itself gets another one in front.
 NUMBER_MARK = "\ue000"
+_MARKED_STRING = rf"""^u?['"](?:{NUMBER_MARK}|\\[uU](?:0000)?[eE]000)"""
 
-# A character beyond the first plane as Python 2 writes it, or what may stand between two such.
-_WIDE_PARTS = r"\\U[0-9a-fA-F]{8}|[^\\]++|\\[\s\S]?"
+# An escape that Python may write and JSON lacks: a character beyond the first plane, one in octal digits, or any other
+# character after a backslash. Plain text stands between them.
+_ESCAPES = r"\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|[^\\]++|\\[\s\S]?"
+_ONLY_PYTHON = r'\\[^"\\/bfnrtu]'
 
 # A number that is a dict value: after a colon, before a comma or closing bracket.
 _VALUE_NUMBER = r"(:\s*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}\]])"
@@ -91,33 +94,55 @@ def _bare_to_json(t: Column, quote_numbers: bool = False) -> Column:
 
 
 def plain_text(value: Column) -> Column:
-    """A parsed value as the payload has it, without the mark of a number."""
-    return F.replace(value, F.lit(NUMBER_MARK), F.lit(""))
+    """A parsed value as the payload has it, without the mark of a number. A list or an object is JSON text."""
+    inside = (value.startswith("{") | value.startswith("[")) & value.contains(NUMBER_MARK)
+    return (F.when(value.startswith(NUMBER_MARK), F.substr(value, F.lit(2)))
+            .when(inside, F.regexp_replace(value, f'"{NUMBER_MARK}(-?[0-9][-+.0-9eE]*)"', "$1")).otherwise(value))
 
 
-def _wide_letters(text: Column) -> Column:
-    """Put the character itself in place of each ``\\UXXXXXXXX`` escape."""
-    parts = F.transform(F.regexp_extract_all(text, F.lit(_WIDE_PARTS), 0), lambda part: F.when(
-        part.startswith("\\U") & (F.length(part) == 10), F.decode(F.unhex(F.substring(part, 3, 8)), "UTF-32"))
-        .otherwise(part))
-    return F.when(F.instr(text, "\\U") > 0, F.array_join(parts, "")).otherwise(text)
+def is_number(value: Column) -> Column:
+    """True for a parsed value that the payload has as a number."""
+    return value.startswith(NUMBER_MARK) & ~value.startswith(NUMBER_MARK * 2)
 
 
-def tokens_to_json(toks: Column, quote_numbers: bool = False) -> Column:
+def _python_escapes(text: Column) -> Column:
+    """Write escapes that only Python knows as JSON does, and keep a backslash that begins none."""
+    def as_json(part: Column) -> Column:
+        number = F.lpad(F.conv(F.substr(part, F.lit(2)), 8, 16), 4, "0")
+        return (F.when(~part.startswith("\\") | ~part.rlike(f"^{_ONLY_PYTHON}"), part)
+                .when(F.length(part) == 10, F.decode(F.unhex(F.substring(part, 3, 8)), "UTF-32"))
+                .when(part.rlike(r"^\\[0-7]"), F.concat(F.lit("\\u"), number))
+                .when(part == "\\a", F.lit("\\u0007")).when(part == "\\v", F.lit("\\u000b"))
+                .when(part == "\\\n", F.lit("")).otherwise(F.concat(F.lit("\\"), part)))
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_ESCAPES), 0), as_json)
+    return F.when(text.rlike(_ONLY_PYTHON), F.array_join(parts, "")).otherwise(text)
+
+
+def tokens_to_json(toks: Column, quote_numbers: bool = False, marked: Column | None = None) -> Column:
     """Join rewritten tokens into JSON text.
 
     ``quote_numbers`` turns numeric dict values into marked strings of their source text
-    (see ``_bare_to_json``); the result then parses with exact number text.
+    (see ``_bare_to_json``); the result then parses with exact number text. ``marked`` says whether the text holds the
+    mark itself; strings that begin with it then get another one.
     """
-    joined = F.array_join(
-        F.transform(toks, lambda t: F.when(_is_string(t), _string_to_json(t))
-                    .otherwise(_bare_to_json(t, quote_numbers))), "")
+    def rewritten(t: Column) -> Column:
+        text = F.when(_is_string(t), _string_to_json(t)).otherwise(_bare_to_json(t, quote_numbers))
+        if marked is None:
+            return text
+        return F.when(marked & t.rlike(_MARKED_STRING), F.concat(F.lit(f'"{NUMBER_MARK}'), F.substr(text, F.lit(2)))) \
+            .otherwise(text)
+    joined = F.array_join(F.transform(toks, rewritten), "")
     # A backslash can only stand inside a string, so escapes only Python knows are
     # rewritten on the whole text, and only when it has a backslash at all.
     unescaped = F.regexp_replace(joined, _EVEN_BACKSLASHES + r"\\'", "$1'")
     unescaped = F.regexp_replace(unescaped, _EVEN_BACKSLASHES + r"\\x([0-9a-fA-F]{2})", "$1\\\\u00$2")
     unescaped = F.regexp_replace(unescaped, _EVEN_BACKSLASHES + r"\\U0000([0-9a-fA-F]{4})", "$1\\\\u$2")
-    return F.when(F.instr(joined, "\\") > 0, _wide_letters(unescaped)).otherwise(joined)
+    return F.when(F.instr(joined, "\\") > 0, _python_escapes(unescaped)).otherwise(joined)
+
+
+def holds_mark(text: Column) -> Column:
+    """True where a payload has the mark of a number among its own characters, as such or escaped."""
+    return text.contains(NUMBER_MARK) | text.contains("e000") | text.contains("E000")
 
 
 def is_one_value(json: Column) -> Column:
@@ -131,8 +156,12 @@ def is_one_value(json: Column) -> Column:
     return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
-# From a record's source to one of its keys: other keys and values, of which none is an object.
-_IN_SOURCE = r'("source"\s*+:\s*+\{(?:[^"{}]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*?'
+_STRING = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
+_OBJECT = r"\{\}"
+for _ in range(8):
+    _OBJECT = rf'\{{(?:[^"{{}}]++|{_STRING}|{_OBJECT})*+\}}'
+# From a record's source to one of its keys: other keys and values, among them objects up to eight deep.
+_IN_SOURCE = rf'("source"\s*+:\s*+\{{(?:[^"{{}}]++|{_STRING}|{_OBJECT})*?'
 
 
 def stored_spelling(json: Column) -> Column:

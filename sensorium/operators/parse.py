@@ -39,7 +39,7 @@ def parse_messages(messages: DataFrame, value: str = "value", with_json: bool =
     above the parse instead of being pushed into it, which would repeat it.
     """
     df = messages.withColumn("_tokens", payload.tokens(F.col(value)))
-    df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens"), quote_numbers=True))
+    df = (df.withColumn("_json", payload.tokens_to_json(F.col("_tokens"), True, payload.holds_mark(F.col(value))))
             .withColumn("_plain", payload.stored_spelling(payload.tokens_to_json(F.col("_tokens"))) if with_json
                         else F.lit(None).cast("string"))
             .withColumn("_complete", payload.is_one_value(F.col("_json")))
@@ -140,7 +140,7 @@ def metric_entries(records: DataFrame, keep: list[str]) -> DataFrame:
                          F.explode_outer(bodies).alias("m"))
           .where(F.col("m").isNotNull()))
     return df.select(*keep, "record_index", "name", "type", "coordinates",
-                     F.col("m")["metric"].alias("metric"),
+                     payload.plain_text(F.col("m")["metric"]).alias("metric"),
                      payload.plain_text(F.col("m")["body"]["meta"]["units"]).alias("units"),
                      F.col("m")["body"]["data"].alias("series"))
 
@@ -151,7 +151,7 @@ def series_entries(metrics: DataFrame, keep: list[str]) -> DataFrame:
                               F.posexplode_outer(F.col("series")).alias("entry_index", "time_key", "_reading"))
                .where(F.col("entry_index").isNotNull()))
     return (entries.withColumn("reading", payload.plain_text(F.col("_reading")))
-            .withColumn("is_number", F.col("_reading").startswith(payload.NUMBER_MARK)).drop("_reading"))
+            .withColumn("is_number", payload.is_number(F.col("_reading"))).drop("_reading"))
 
 
 def reading_time(time_key: Column) -> Column:

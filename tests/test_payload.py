@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sensorium.functions.payload import repair_json
 from sensorium.operators import messages as M
 from sensorium.operators import parse as P
 from sensorium.schema import FLAT_COLUMNS
@@ -156,3 +157,31 @@ def test_stored_spelling_is_kept_to_the_source(spark):
     assert (out["source"]["document"], out["source"]["third_party"]) == ("None", "True")
     flat = M.flat_records(_parsed(spark, text, "[{'source': {'db_name': 'd'}}]")).orderBy("msg_offset").collect()
     assert [(r.document, r.third_party) for r in flat] == [("None", "True"), ("no_value", "no_value")]
+
+
+def test_the_mark_of_numbers_is_kept_in_texts(spark):
+    """Icon fonts use the character that marks numbers while a payload is parsed."""
+    mark = "\ue000"
+    cases = [BASE.replace("u'sensor_1'", f"u'{mark}5'"), BASE.replace("u'sensor_1'", "u'\\ue0005'"),
+             BASE.replace("u'Roof mast'", f"u'a{mark}b \"{mark}\"'"),
+             BASE.replace("11.7}", f"u'{mark}11.7'}}"), BASE.replace("u'Temperature': {u'meta'", f"u'{mark}x': {{u'meta'")]
+    got, df = _flat(spark, cases)
+    assert [got[i]["name"] for i in (0, 1)] == [mark + "5"] * 2
+    assert got[2]["webDisplay"] == f'a{mark}b "{mark}"'
+    assert got[3]["Temperature"] == f"{mark}11.7"
+    readings = M.readings_long(df.where("msg_offset >= 3")).collect()
+    assert sorted((r.metric, r.value) for r in readings) == [("Temperature", 11.5), (f"{mark}x", 11.5), (f"{mark}x", 11.7)]
+
+
+def test_escapes_that_only_python_knows_are_read(spark):
+    names = [r"\101\x41\60", r"\a\v\b\f", r"\d\%", "a\\\nb", r"\\101", r"\\\101", r"\0", r"\U0001F600\1012"]
+    got, _ = _flat(spark, [BASE.replace("sensor_1", name) for name in names])
+    assert [got[i]["name"] for i in range(len(names))] == ["AA0", "\a\v\b\f", "\\d\\%", "ab", "\\101", "\\A", "\0", "\U0001F600A2"]
+
+
+def test_stored_spelling_past_nested_objects(spark):
+    source = "u'source': {u'a': {u'third_party': True, u'b': {u'c': u'}'}}, u'd': {}, "
+    value = BASE.replace("u'source': {", source)
+    out = spark.createDataFrame([(value,)], "value string").select(repair_json(F.col("value"))).first()[0]
+    read = json.loads(out)["source"]
+    assert (read["third_party"], read["document"], read["a"]["third_party"]) == ("False", "None", True)
