@@ -43,6 +43,12 @@ def plan_ranges(ranges: DataFrame, data_end: str = DATA_END) -> DataFrame:
     return r.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn("slices", F.when(valid, count))
 
 
+def _slice_bounds(number: Column, first: Column, step: Column) -> tuple[Column, Column]:
+    """Seconds from the start of a range to the start and end of its slice ``number``."""
+    start = F.when(number == 0, F.lit(0)).otherwise(first + (number - 1) * step)
+    return start, F.when(number == 0, first).otherwise(start + step)
+
+
 def poll_slices(ranges: DataFrame, data_end: str = DATA_END) -> DataFrame:
     """Cut every valid range into adjacent poll slices [start, end).
 
@@ -58,9 +64,7 @@ def poll_slices(ranges: DataFrame, data_end: str = DATA_END) -> DataFrame:
     lo = F.col("block") * BLOCK
     hi = F.least(F.col("slices"), lo + BLOCK) - 1
     s = blocks.withColumn("window_id", F.explode(F.sequence(lo, hi)))
-    start_s = F.when(F.col("window_id") == 0, F.lit(0)).otherwise(
-        F.col("first") + (F.col("window_id") - 1) * F.col("step"))
-    end_s = F.when(F.col("window_id") == 0, F.col("first")).otherwise(start_s + F.col("step"))
+    start_s, end_s = _slice_bounds(F.col("window_id"), F.col("first"), F.col("step"))
     s = (s.withColumn("start", F.timestamp_seconds(F.col("b").cast("long") + start_s))
           .withColumn("end", F.timestamp_seconds(F.col("b").cast("long") + end_s)))
     return s.select("range_id", "feed", "window_id", "start", "end",
@@ -125,16 +129,45 @@ def backfill_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("reason"), F.col("last_status").cast("int").alias("last_status")))
 
 
+def slice_responses(ranges: DataFrame, responses: DataFrame) -> DataFrame:
+    """The recorded answers that belong to each slice of the valid ranges: ``records`` and their joined list ``value``.
+
+    Answers were recorded for bounds of their own. One belongs to the slice in which it starts, or to the first slice
+    if it began before the range and reaches into it. Both sides are brought together by feed and hour, so an answer
+    is only compared with ranges near it.
+    """
+    usable = responses.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull())
+    order = F.struct("attempt", "requested_at", "response_id")
+    answers = (usable.groupBy("feed", "start_time", "end_time").agg(F.max_by("body", order).alias("body"))
+               .withColumn("s", F.unix_seconds(_ts14(F.col("start_time")))).withColumn("e", F.unix_seconds(_ts14(F.col("end_time"))))
+               .where(F.col("s") <= F.col("e")))
+    answers = answers.withColumn("hour", F.explode(F.sequence(F.floor(F.col("s") / 3600), F.floor(F.col("e") / 3600))))
+    begin, number = F.unix_seconds("b"), F.col("number")
+    r = plan_ranges(ranges).where("valid").withColumn("begin", begin)
+    r = r.withColumn("last", F.col("begin") + _slice_bounds(F.col("slices") - 1, F.col("first"), F.col("step"))[1])
+    r = r.select("feed", "begin", "last", "first", "step", F.explode(F.sequence(
+        F.floor(F.col("begin") / 3600), F.floor((F.col("last") - 1) / 3600))).alias("hour"))
+    counted = F.greatest(F.col("s"), F.col("begin"))
+    inside = ((F.col("s") < F.col("last")) & ((F.col("s") >= F.col("begin")) | (F.col("e") > F.col("begin")))
+              & (F.floor(counted / 3600) == F.col("hour")))
+    late = counted - F.col("begin") - F.col("first")
+    found = (answers.join(r, ["feed", "hour"]).where(inside)
+             .withColumn("number", F.when(late < 0, F.lit(0)).otherwise(1 + F.floor(late / F.col("step")))))
+    start, end = (F.timestamp_seconds(F.col("begin") + x) for x in _slice_bounds(number, F.col("first"), F.col("step")))
+    lists = F.array_sort(F.collect_set(F.struct(F.col("start_time").alias("at"), F.col("end_time").alias("to"), "body")))
+    grouped = found.groupBy("feed", _fmt14(start).alias("slice_start"), _fmt14(end).alias("slice_end")).agg(lists.alias("own"))
+    inner = F.transform("own", lambda x: F.regexp_replace(x["body"], r"^\s*\[\s*|\s*\]\s*$", ""))
+    count = F.aggregate("own", F.lit(0), lambda n, x: n + F.json_array_length(x["body"]))
+    return grouped.select("feed", F.col("slice_start").alias("start_time"), F.col("slice_end").alias("end_time"),
+                          count.alias("records"),
+                          F.concat(F.lit("["), F.array_join(F.filter(inner, lambda x: x != ""), ","), F.lit("]")).alias("value"))
+
+
 def backfill_messages(ranges: DataFrame, responses: DataFrame) -> DataFrame:
     """Every slice of the valid ranges with its status, record count and message value."""
-    slices = distinct_slices(ranges)
-    resolved = resolve_responses(responses).where(F.col("http_status") == 200)
-    j = slices.join(resolved.select("feed", "start_time", "end_time", "value"),
-                    ["feed", "start_time", "end_time"], "left")
-    published = F.col("value").isNotNull()
-    return j.select("feed", "start_time", "end_time",
-                    F.when(published, F.lit("published")).otherwise(F.lit("missing")).alias("status"),
-                    F.when(published, F.json_array_length("value")).cast("int").alias("records"), "value")
+    j = distinct_slices(ranges).join(slice_responses(ranges, responses), ["feed", "start_time", "end_time"], "left")
+    status = F.when(F.col("value").isNotNull(), F.lit("published")).otherwise(F.lit("missing"))
+    return j.select("feed", "start_time", "end_time", status.alias("status"), "records", "value")
 
 
 def publish_slices(slices: DataFrame, target: str) -> DataFrame:
@@ -166,6 +199,26 @@ def ingest_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def live_api_ingest(spark: SparkSession, folder: str, begin: str = "20240304000000", end: str = "20240306000000",
+                    slices: int = 8640) -> DataFrame:
+    """Poll every feed slice by slice and publish each usable answer as one message.
+
+    Recorded answers stand in for the live API. The polling query is stopped once it has caught up and started again,
+    which adds nothing.
+    """
+    from sensorium.streaming.polling import poll_api, read_polled, recorded
+
+    configure(spark)
+    responses = read_table(spark, folder, "api_responses")
+    job = scratch_path(spark, "api-polling")
+    for _ in range(2):
+        query = poll_api(responses.select("feed").distinct(), recorded(responses), job, begin, end, slices=slices,
+                         trigger="0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    return read_polled(spark, job)
+
+
 def backfill_to_hot(spark: SparkSession, folder: str, generation: int = 2024030600) -> DataFrame:
     """Replay a backfill end to end into the hot table under one generation."""
     from sensorium.operators import keys as K
@@ -242,12 +295,18 @@ FROM ds LEFT JOIN chosen USING (feed, start_time, end_time) LEFT JOIN att USING
 WHERE chosen.http_status IS NULL OR chosen.http_status <> 200
 """
 
-INGEST_BACKFILL_SQL = _RANGES_SQL + ", " + _RESOLVED_SQL + """,
-ds AS (SELECT DISTINCT feed, strftime("start", '%Y%m%d%H%M%S') AS start_time, strftime("end", '%Y%m%d%H%M%S') AS end_time
-       FROM slices),
-ok AS (SELECT * FROM chosen WHERE http_status = 200)
-SELECT ds.feed, ds.start_time, ds.end_time,
-       CASE WHEN ok.value IS NOT NULL THEN 'published' ELSE 'missing' END AS status,
-       CAST(json_array_length(ok.value) AS INTEGER) AS records, ok.value
-FROM ds LEFT JOIN ok USING (feed, start_time, end_time)
+INGEST_BACKFILL_SQL = _RANGES_SQL + """,
+ok AS (SELECT feed, start_time, end_time, body, strptime(start_time, '%Y%m%d%H%M%S') AS s, strptime(end_time, '%Y%m%d%H%M%S') AS e
+       FROM (SELECT *, row_number() OVER (PARTITION BY feed, start_time, end_time
+                                          ORDER BY attempt DESC, requested_at DESC, response_id DESC) AS rn
+             FROM api_responses WHERE http_status = 200 AND json_type(body) = 'ARRAY') WHERE rn = 1),
+own AS (SELECT DISTINCT slices.feed, "start", "end", ok.start_time, ok.end_time, ok.body FROM slices JOIN ok
+        ON slices.feed = ok.feed AND ((s >= "start" AND s < "end") OR (window_id = 0 AND s < "start" AND e > "start"))),
+joined AS (SELECT feed, "start", "end", CAST(sum(json_array_length(body)) AS INTEGER) AS records,
+                  '[' || coalesce(string_agg(nullif(trim(body, '[] '), ''), ',' ORDER BY start_time, end_time), '') || ']' AS value
+           FROM own GROUP BY ALL)
+SELECT DISTINCT slices.feed, strftime(slices."start", '%Y%m%d%H%M%S') AS start_time,
+       strftime(slices."end", '%Y%m%d%H%M%S') AS end_time,
+       CASE WHEN value IS NOT NULL THEN 'published' ELSE 'missing' END AS status, records, value
+FROM slices LEFT JOIN joined USING (feed, "start", "end")
 """

@@ -9,6 +9,7 @@ from sensorium.functions.payload import plain_text
 from sensorium.operators import messages as M
 from sensorium.operators import parse as P
 from sensorium.operators import sequence as S
+from sensorium.operators.profile import field_profile
 from sensorium.schema import MESSAGE_ID, MISSING
 from sensorium.session import configure, shared_root
 from sensorium.sources.tables import read_messages, read_table
@@ -74,3 +75,12 @@ def undeclared_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return (odd.groupBy("metric")
             .agg(F.countDistinct("name").alias("sensors"), F.sum(F.greatest("entries", F.lit(0))).cast("long")
                  .alias("entries"), F.countDistinct(*MESSAGE_ID).alias("messages")))
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that sensor records carry, with its types and when it was seen, to notice changes in the API's format."""
+    configure(spark)
+    shared_root(spark)
+    # As in Python, the last of several equal keys counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return field_profile(read_messages(spark, folder))

@@ -15,12 +15,17 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "feed string, start_time string, end_time string, attempts int, http_status int, value string"
 
 
+def is_final(status: Column) -> Column:
+    """True for an answer that asking again won't change: a success or a refusal, but no overload or server error."""
+    return F.coalesce(status.between(200, 499) & (status != 429), F.lit(False))
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame | None:
     """The messages published to a backfill folder so far, or None if nothing was published."""
     from sensorium.sources.hot_table import has_data_files
@@ -67,7 +72,7 @@ def fetch_slices(slices: DataFrame, url: str, done: DataFrame | None = None, key
     """
     todo = slices.select("feed", "start_time", "end_time").distinct()
     if done is not None:
-        todo = todo.join(done.where(F.col("http_status") == 200).select("feed", "start_time", "end_time"),
+        todo = todo.join(done.where(is_final(F.col("http_status"))).select("feed", "start_time", "end_time"),
                          ["feed", "start_time", "end_time"], "left_anti")
     if partitions:
         todo = todo.repartition(partitions)
