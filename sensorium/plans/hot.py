@@ -187,7 +187,7 @@ def batch_merge_messages(spark: SparkSession, folder: str, generation: int = DEF
 def hot_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each generation into few files of distinct rows, then read the table back."""
     table = copy_into_new_table(spark, hot_rows(spark, folder), "compact")
-    table.compact(scratch_path(spark, "compact-staging"), table.generations())
+    table.compact(table.generations())
     return table.read_with_generation()
 
 

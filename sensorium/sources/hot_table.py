@@ -9,15 +9,18 @@ Writes go through Spark only:
 
 * ``merge`` anti-joins a batch against the keys already stored in the target
   generations and appends the rest, so replays and retries add nothing;
-* ``clear`` empties generations with a static-partition ``INSERT OVERWRITE`` of
-  no rows, which leaves the table readable and writable;
-* ``compact`` stages each generation's distinct rows and swaps them in with a
-  dynamic-partition overwrite, which replaces only the partitions it writes.
+* ``clear`` empties generations, which leaves the table readable and writable;
+* ``compact`` writes the distinct rows of generations to a new version folder. A small pointer file says which version
+  of a generation counts; replacing it is one rename, so a reader finds the old rows or the new ones, never none.
+
+One writer at a time is assumed; readers need no care.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,12 @@ STORED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLAT_COL
                              + [T.StructField("key", T.StringType()),
                                 T.StructField("generation", T.LongType())])
 
+#: Columns whose row groups get a bloom filter when a generation is rewritten, and the distinct values it is made for.
+LOOKUP_COLUMNS = ("name", "coordinates", "source_name", "db_name")
+BLOOM_VALUES = 20_000
+
+_NO_VALUES = ", ".join(f"CAST(NULL AS STRING) AS `{c}`" for c in [*FLAT_COLUMNS, "key"])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,6 +61,32 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None if there is no such file."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in place of a small file at once: it is written beside it and renamed over it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    beside = f"{path}-{uuid.uuid4().hex}"
+    fs, p = _fs(spark, beside)
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    modes = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    modes[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(p, hadoop.Path(path), modes)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in list_children(spark, path))
 
@@ -67,13 +102,42 @@ class HotTable:
         self.path = self.path.rstrip("/")
         self.table_name = "hot_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
 
+    # ---- versions ------------------------------------------------------------
+
+    def versions(self) -> dict[int, int]:
+        """The version that counts of each generation that was rewritten; the others have their first files."""
+        text = read_small_file(self.spark, f"{self.path}/_current")
+        return {int(g): v for g, v in json.loads(text or "{}").items()}
+
+    def _folder(self, generation: int, version: int) -> str:
+        root = f"{self.path}/_versions/v={version}" if version else self.path
+        return f"{root}/generation={generation}"
+
+    def _set_versions(self, generations: list[int], version: int) -> None:
+        current = self.versions() | {int(g): version for g in generations}
+        replace_small_file(self.spark, f"{self.path}/_current", json.dumps(current))
+
+    def _next_version(self) -> int:
+        written = [int(name[2:]) for name in list_children(self.spark, f"{self.path}/_versions") if name.startswith("v=")]
+        return max([0, *written, *self.versions().values()]) + 1
+
     # ---- reading -------------------------------------------------------------
 
     def read_stored(self) -> DataFrame:
         """Every stored row with its key and generation."""
-        if not path_exists(self.spark, self.path):
+        current = self.versions()
+        parts = []
+        if has_data_files(self.spark, self.path):
+            first = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(self.path)
+            parts.append(first.where(~F.col("generation").isin(list(current))) if current else first)
+        rewritten = [self._folder(g, v) for g, v in sorted(current.items())]
+        rewritten = [folder for folder in rewritten if has_data_files(self.spark, folder)]
+        if rewritten:
+            parts.append(self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.path}/_versions")
+                         .parquet(*rewritten).select(*STORED_SCHEMA.names))
+        if not parts:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(self.path)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read(self) -> DataFrame:
         """The 22 flat columns of every stored row (key and generation hidden)."""
@@ -84,12 +148,10 @@ class HotTable:
 
     def generations(self) -> list[int]:
         """Generations that hold at least one data file, ascending (a partition listing)."""
-        gens = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("generation=") and name[len("generation="):].isdigit():
-                if has_data_files(self.spark, f"{self.path}/{name}"):
-                    gens.append(int(name[len("generation="):]))
-        return sorted(gens)
+        current = self.versions()
+        names = list_children(self.spark, self.path)
+        first = [int(name[11:]) for name in names if name.startswith("generation=") and name[11:].isdigit()]
+        return sorted(g for g in {*first, *current} if has_data_files(self.spark, self._folder(g, current.get(g, 0))))
 
     def view(self, name: str = "hot") -> str:
         """Expose the 22-column rows to SQL as temporary view ``name``."""
@@ -166,7 +228,21 @@ class HotTable:
         new = self.new_rows(rows, generations).select(*FLAT_COLUMNS, "key", "generation")
         if files_per_generation:
             new = new.repartition(files_per_generation, "generation", "key")
-        new.write.mode("append").partitionBy("generation").parquet(self.path)
+        self._append(new)
+
+    def _append(self, rows: DataFrame) -> None:
+        """Add rows to the files of their generations that count."""
+        current = self.versions()
+        if not current:
+            rows.write.mode("append").partitionBy("generation").parquet(self.path)
+            return
+        rows = rows.persist()
+        own = {row[0] for row in rows.select("generation").distinct().collect()}
+        for version in sorted({current.get(g, 0) for g in own}):
+            root = f"{self.path}/_versions/v={version}" if version else self.path
+            chosen = [g for g in own if current.get(g, 0) == version]
+            rows.where(F.col("generation").isin(chosen)).write.mode("append").partitionBy("generation").parquet(root)
+        rows.unpersist()
 
     def merge(self, rows: DataFrame, generation: int) -> None:
         """Merge flat rows (22 columns) into one generation."""
@@ -176,32 +252,55 @@ class HotTable:
     def clear(self, generations: list[int] | None = None) -> None:
         """Remove every row of the given generations (default: all).
 
-        Each partition is overwritten with no rows; the table stays usable and
-        accepts the removed rows again.
+        The table stays usable and accepts the removed rows again. The files of a generation are overwritten with no
+        rows; one that was rewritten first gets a new, empty version.
         """
-        gens = self.generations() if generations is None else list(generations)
-        if not gens:
-            return
+        gens = self.generations() if generations is None else [int(g) for g in generations]
+        rewritten = [g for g in gens if g in self.versions()]
+        if rewritten:
+            self._set_versions(rewritten, self._next_version())
+            self.empty_replaced()
+        first = [g for g in gens if g not in rewritten]
+        if first:
+            self._empty_first(first)
+
+    def _empty_first(self, generations: list[int]) -> None:
+        """Overwrite the first files of generations with no rows."""
         name = self._register()
-        empty = ", ".join(f"CAST(NULL AS STRING) AS `{c}`" for c in FLAT_COLUMNS + ["key"])
-        for g in gens:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (generation={int(g)}) SELECT {empty} WHERE false")
-
-    def compact(self, staging: str, generations: list[int] | None = None, rows_per_file: int = 5_000_000) -> DataFrame:
+        for g in generations:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (generation={g}) SELECT {_NO_VALUES} WHERE false")
+
+    def empty_replaced(self) -> None:
+        """Overwrite with no rows the files that a rewrite or a clearing has replaced."""
+        current = self.versions()
+        self._empty_first([g for g in current if has_data_files(self.spark, self._folder(g, 0))])
+        for version in list_children(self.spark, f"{self.path}/_versions"):
+            for name in list_children(self.spark, f"{self.path}/_versions/{version}"):
+                folder = f"{self.path}/_versions/{version}/{name}"
+                if name.startswith("generation=") and current.get(int(name[11:])) != int(version[2:]):
+                    self.spark.sql(f"INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT {_NO_VALUES} WHERE false")
+
+    def compact(self, generations: list[int] | None = None, rows_per_file: int = 5_000_000,
+                row_group_bytes: int = 16 << 20) -> DataFrame:
         """Rewrite generations as their distinct rows in few files, by default all but the newest.
 
-        The newest one may still receive rows, which an overwrite would lose; name it only while nothing is merged.
-        The distinct rows are first written completely to ``staging`` (a new
-        folder); only then does a dynamic-partition overwrite replace each
-        generation's files with the staged ones, touching no other partition.
-        Returns per-generation row counts before and after.
+        The newest one may still receive rows, which a rewrite would miss; name it only while nothing is merged. The rows
+        are written completely before they take the place of the old ones. Files that an earlier compaction replaced
+        are emptied first, so readers have had the time between two compactions to finish with them.
+
+        Rows are sorted by sensor, and the columns in ``LOOKUP_COLUMNS`` get bloom filters, so a lookup of one value
+        skips most row groups. Returns the number of rows of each generation.
         """
-        chosen = self.generations()[:-1] if generations is None else generations
+        chosen = self.generations()[:-1] if generations is None else [int(g) for g in generations]
+        self.empty_replaced()
+        version = self._next_version()
         stored = self.read_stored().where(F.col("generation").isin(chosen))
-        distinct = (stored.select(*FLAT_COLUMNS, "generation").distinct().withColumn("key", content_key()))
-        (spread_by_size(distinct, ["generation"], rows_per_file).select(*FLAT_COLUMNS, "key", "generation")
-         .write.mode("errorifexists").partitionBy("generation").parquet(staging))
-        staged = self.spark.read.schema(STORED_SCHEMA).option("basePath", staging).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("generation").parquet(self.path))
+        distinct = stored.select(*FLAT_COLUMNS, "generation").distinct().withColumn("key", content_key())
+        writer = (spread_by_size(distinct, ["generation"], rows_per_file).select(*FLAT_COLUMNS, "key", "generation")
+                  .sortWithinPartitions("generation", "name").write.option("parquet.block.size", row_group_bytes))
+        for column in LOOKUP_COLUMNS:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+            writer = writer.option(f"parquet.bloom.filter.expected.ndv#{column}", BLOOM_VALUES)
+        writer.partitionBy("generation").parquet(f"{self.path}/_versions/v={version}")
+        self._set_versions(chosen, version)
         return self.read_stored().groupBy("generation").agg(F.count("*").alias("rows"))

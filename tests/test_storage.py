@@ -1,5 +1,7 @@
 """Hot table, rollover and archive sequences on hand-made rows."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def test_compaction_keeps_distinct_content(spark, table):
     for _ in range(3):
         _rows(spark, ["A", "B"], 2024030100).withColumn("key", F.lit("x")).select(
             *FLAT_COLUMNS, "key", "generation").write.mode("append").partitionBy("generation").parquet(table.path)
-    table.compact(scratch_path(spark, "test-staging"), table.generations())
+    table.compact(table.generations())
     assert sorted((r.name, r.generation) for r in table.read_with_generation().collect()) == [
         ("A", 2024030100), ("B", 2024030100)]
 
@@ -134,13 +136,13 @@ def test_compaction_leaves_the_newest_generation_alone(spark, table):
         for _ in range(2):
             _rows(spark, ["A"], generation).withColumn("key", F.lit("x")).select(
                 *FLAT_COLUMNS, "key", "generation").write.mode("append").partitionBy("generation").parquet(table.path)
-    table.compact(scratch_path(spark, "test-staging"))
+    table.compact()
     assert sorted(r.generation for r in table.read_with_generation().collect()) == [2024030100, 2024030101, 2024030101]
 
 
 def test_large_generation_is_written_to_several_files(spark, table):
     table.merge(_rows(spark, [f"s{i}" for i in range(200)]), 2024030100)
-    table.compact(scratch_path(spark, "test-staging"), [2024030100], rows_per_file=50)
+    table.compact([2024030100], rows_per_file=50)
     stored = table.read_stored()
     assert stored.count() == 200 and len(stored.inputFiles()) > 1
 
@@ -155,3 +157,60 @@ def test_archive_compaction_keeps_unreadable_lines(spark):
     A.compact_archive(spark, root, scratch_path(spark, "test-staging"), quarantine)
     assert _names(retention.archived_rows(spark, root, 2024030100)) == ["a", "b"]
     assert sorted(r.line for r in spark.read.parquet(quarantine).collect()) == sorted(bad)
+
+
+def test_readers_never_miss_a_generation_while_it_is_rewritten(spark, table):
+    generations = [2024030100, 2024030101]
+    for generation in generations:
+        table.merge(_rows(spark, ["A", "B"]), generation)
+    seen, done = [], threading.Event()
+
+    def read():
+        reader = HotTable(spark.newSession(), table.path)
+        while not done.is_set():
+            seen.append(sorted((r.generation, r.name) for r in reader.read_with_generation().collect()))
+
+    thread = threading.Thread(target=read)
+    thread.start()
+    try:
+        for _ in range(3):
+            table.compact(generations)
+    finally:
+        done.set()
+        thread.join()
+    assert len(seen) > 3 and all(rows == [(g, n) for g in generations for n in "AB"] for rows in seen)
+
+
+def test_rewritten_generations_take_rows_and_are_cleared(spark, table):
+    table.merge(_rows(spark, ["A", "B"]), 2024030100)
+    table.compact([2024030100])
+    both = _rows(spark, ["B", "C"], 2024030100).unionByName(_rows(spark, ["D"], 2024030101))
+    table.merge_rows(both)
+    assert sorted((r.name, r.generation) for r in table.read_with_generation().collect()) == [
+        ("A", 2024030100), ("B", 2024030100), ("C", 2024030100), ("D", 2024030101)]
+    table.clear([2024030100])
+    assert _names(table.read()) == ["D"] and table.generations() == [2024030101]
+    table.merge(_rows(spark, ["A"]), 2024030100)
+    assert _names(table.read()) == ["A", "D"]
+
+
+def _rows_scanned(frame):
+    """How many rows the scans of a finished query passed on."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan = plan.finalPhysicalPlan() if "Adaptive" in plan.getClass().getSimpleName() else plan
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_a_lookup_skips_most_row_groups_of_a_rewritten_generation(spark, table):
+    ids = spark.range(120_000)
+    rows = ids.select(*(F.lit("no_value").alias(c) if c not in ("name", "coordinates", "Temperature") else
+                        F.concat(F.lit(c), F.floor(F.col("id") / (40 if c != "Temperature" else 1))).alias(c)
+                        for c in FLAT_COLUMNS))
+    table.merge(rows, 2024030100)
+    table.compact([2024030100], row_group_bytes=1 << 18)
+    for column in ("name", "coordinates"):
+        found = table.lookup(column, eq=f"{column}777")
+        assert found.count() == 40
+        assert _rows_scanned(found) < 30_000
