@@ -122,3 +122,18 @@ def cumulative_sums(df: DataFrame, keys: list[str], cols: list[str], seq: str =
     for c in cols:
         out = out.withColumn(prefix + c, F.col(f"_co_{c}") + F.col(f"_in_{c}")).drop(f"_co_{c}", f"_in_{c}")
     return out.drop("_chunk")
+
+
+def previous_maximum(df: DataFrame, keys: list[str], value: str, seq: str = "_seq", chunk_rows: int | None = None,
+                     name: str = "max_before") -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows before each row within the key, null for the first row.
+
+    Same two-level scheme as ``run_ids``, with maxima in place of sums.
+    """
+    base = _chunked(df, seq, chunk_rows or CHUNK_ROWS)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    base = base.withColumn("_own", F.max(value).over(inside))
+    tops = base.groupBy(*keys, "_chunk").agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(*keys, "_chunk", F.max("_top").over(before).alias("_before"))
+    return base.join(tops, [*keys, "_chunk"]).withColumn(name, F.greatest("_own", "_before")).drop("_own", "_before", "_chunk")

@@ -159,6 +159,40 @@ def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     return AL.stuck_runs(readings_frame(spark, folder, materialize=True))
 
 
+def sensor_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold, z-score and stuck-value alerts of a sensor that lie close together, as one incident each."""
+    r = readings_frame(spark, folder, materialize=True)
+    at = F.col("reading_time")
+    found = [("threshold", AL.threshold_alerts(r, _catalog(spark, folder)), at, at), ("zscore", AL.rolling_zscore_alerts(r), at, at),
+             ("stuck", AL.stuck_runs(r), F.col("run_start"), F.col("run_end"))]
+    parts = [alerts.select("name", start.alias("start"), end.alias("end"), F.lit(rule).alias("rule"), "metric")
+             for rule, alerts, start, end in found]
+    return AL.incidents(parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint())
+
+
+def pollution_by_wind(spark: SparkSession, folder: str) -> DataFrame:
+    """Per air-quality sensor and pollutant: readings and their mean by the direction the wind comes from.
+
+    An hour's wind is the direction of the sum of unit vectors of all readings of ``Wind Direction`` in it. Sector 0 is
+    centred on north.
+    """
+    r = readings_frame(spark, folder, materialize=True).withColumn("hour", R.hour_of())
+    angle = F.radians("value")
+    wind = (r.where((F.col("metric") == "Wind Direction") & F.col("value").between(0, 360)).groupBy("hour")
+            .agg(F.sum(F.sin(angle)).alias("east"), F.sum(F.cos(angle)).alias("north"))
+            .where(F.hypot("east", "north") >= 1e-6))
+    towards = F.degrees(F.atan2("east", "north")) + 360
+    wind = wind.select("hour", (F.floor((towards + 11.25) / 22.5) % 16).cast("int").alias("sector"))
+    pollutants = _catalog(spark, folder).where("theme = 'Air Quality'").select("metric")
+    sums = (r.join(pollutants, "metric", "left_semi").join(wind, "hour").groupBy("name", "metric", "sector")
+            .agg(F.count("*").alias("readings"), F.sum("value").alias("total")))
+    whole = Window.partitionBy("name", "metric")
+    mean = F.sum("total").over(whole) / F.sum("readings").over(whole)
+    return (sums.withColumn("avg_value", F.col("total") / F.col("readings"))
+            .withColumn("ratio", F.try_divide("avg_value", mean))
+            .select("name", "metric", "sector", "readings", "avg_value", "ratio"))
+
+
 def silent_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return AL.silent_periods(readings_frame(spark, folder, materialize=True))
 
