@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm.batches import Remembered, column_of, read_documents, steps, texts_of
-from sensorium.llm.labelled import logistic_regression, training_rows
+from sensorium.llm.labelled import fitted_rows, logistic_regression, training_rows
 from sensorium.sources.tables import read_table
 
 _BITS = 18
@@ -99,14 +99,12 @@ def _margins(weights: np.ndarray, found: np.ndarray, bounds: np.ndarray) -> np.n
 def fit(texts: list[str], labels: list[int], cost: float = 1.0, rounds: int = 20) -> QualityModel:
     """Fit the weights on two thirds of the texts, and on the others how margins become scores.
 
-    Without texts of both labels, every text gets the share of good ones.
+    Without any labelled text, all get the same score. Labels that can't train a model are an error.
     """
     label = np.array(labels, float)
-    share = np.clip(label.mean() if len(label) else 0.5, 1e-3, 1 - 1e-3)
-    constant = QualityModel(np.zeros(1 << _BITS), np.array([np.log(share / (1 - share)), 0]))
-    fitted = np.arange(len(label)) % 3 > 0
-    if not 0 < label[fitted].sum() < fitted.sum() or not 0 < label[~fitted].sum() < (~fitted).sum():
-        return constant
+    if not texts:
+        return QualityModel(np.zeros(1 << _BITS), np.zeros(2))
+    fitted = fitted_rows(label)
     found, bounds = indicators(WordCodes(), texts)
     used = np.repeat(fitted, np.diff(bounds))
     good = np.repeat(label, np.diff(bounds))[used]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm.batches import Remembered, column_of, read_documents, steps, texts_of
-from sensorium.llm.labelled import logistic_regression, training_rows
+from sensorium.llm.labelled import fitted_rows, logistic_regression, training_rows
 from sensorium.sources.tables import read_table
 
 _BUCKETS = 1 << 18
@@ -152,7 +152,8 @@ def _evidence(features: np.ndarray, word: np.ndarray, document: np.ndarray, labe
 def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     """Fit the field on two thirds of the documents and the document score on the others.
 
-    Without both labels, or without any word that marks toxic documents, every document gets the share of toxic ones.
+    Without any labelled text, or without any word that marks toxic ones, no text is judged toxic: all get the share of
+    toxic ones, below a half. Labels that can't train a model are an error.
     """
     label = np.array(labels, float)
     known: dict[str, int] = {}
@@ -164,11 +165,11 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     features = features.reshape(-1, width)
     document = np.repeat(np.arange(len(texts)), np.diff(starts))
     weights, links = np.zeros(_BUCKETS), np.zeros(4)
-    share = np.clip(label.mean() if len(label) else 0, 1e-3, 1 - 1e-3)
+    share = np.clip(label.mean() if len(label) else 0, 1e-3, 0.49)
     constant = ToxicityModel(weights, links, np.array([np.log(share / (1 - share)), 0, 0, 0]))
-    fitted = np.arange(len(texts)) % 3 > 0
-    if not 0 < label[fitted].sum() < fitted.sum() or not 0 < label[~fitted].sum() < (~fitted).sum():
+    if not texts:
         return constant
+    fitted = fitted_rows(label)
     inside = fitted[document]
     marks = _evidence(features, word[inside], document[inside], label, label[fitted].mean())
     marked = marks[features].any(axis=1)
