@@ -10,7 +10,8 @@ known, and the share is set so that ``RECALL`` of them lie in the cells visited.
 share, so a sample errs on the safe side.
 
 The sample also bounds the search: a query's neighbours are no farther than those it has in the sample. Cells pass on
-only vectors within that distance, so what a query gathers doesn't grow with the cells it visits.
+only vectors within a distance at which the sample alone has twice as many, so what a query gathers doesn't grow with the
+cells it visits. All neighbours come from cells; a query that still lacks some visits every cell.
 """
 
 from __future__ import annotations
@@ -187,22 +188,21 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
     def seeds(batches):
         for batch in batches:
             for i, query in enumerate(_matrix(batch, "embedding")):
-                _, ids, exact = _best(query[None], sized.value.sample, sized.value.sample_ids, k + 1)
-                asked_id = column_of(batch, "asked_id").take(pa.array(np.full(len(ids), i)))
-                yield pa.RecordBatch.from_arrays([asked_id, pa.array(ids), pa.array(exact)], ["query_id", "vec_id", "score"])
+                _, _, exact = _best(query[None], sized.value.sample, sized.value.sample_ids, 2 * (k + 1))
+                # A sample with too few vectors bounds nothing.
+                within = exact[-1] if len(exact) == 2 * (k + 1) else np.inf
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([within]), pa.array([10 * (k + 1)])],
+                                                 ["asked_id", "embedding", "within", "least"])
 
-    in_sample = asked.mapInArrow(seeds, result).checkpoint()
-    bounds = in_sample.groupBy("query_id").agg(F.max("score").alias("within"), F.count("*").alias("n"))
-    # A sample with too few vectors bounds nothing.
-    bounds = bounds.select(F.col("query_id").alias("asked_id"), F.when(F.col("n") > k, F.col("within"))
-                           .otherwise(float("inf")).alias("within"))
-    bounded = asked.join(bounds, "asked_id").select("asked_id", "embedding", "within")
+    query_row = "asked_id bigint, embedding array<double>, within double"
+    bounded = asked.mapInArrow(seeds, f"{query_row}, least bigint").checkpoint()
 
     def visits(batches):
         for batch in batches:
             ids, queries = column_of(batch, "asked_id").to_numpy(), _matrix(batch, "embedding")
+            least = column_of(batch, "least").to_numpy()
             for i, query in enumerate(queries):
-                cells = np.array(sized.value.visit(query, 10 * (k + 1)))
+                cells = np.array(sized.value.visit(query, least[i]))
                 pieces = -(-sized.value.sizes[cells] // PIECE)
                 cell = np.repeat(cells, pieces)
                 piece = np.arange(len(cell)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -212,9 +212,6 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
                      *(column_of(batch, name).take(row) for name in ("asked_id", "embedding", "within"))],
                     ["cell", "piece", "crowd", "asked_id", "embedding", "within"])
 
-    visiting = bounded.mapInArrow(
-        visits, "cell bigint, piece bigint, crowd bigint, asked_id bigint, embedding array<double>, within double")
-
     def deal(batches):
         for batch in batches:
             cells = column_of(batch, "cell").to_numpy()
@@ -233,8 +230,16 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 10) -> DataF
         return pd.DataFrame({"query_id": queries["asked_id"].to_numpy()[row], "vec_id": ids, "score": exact})
 
     keys = ["cell", "piece", "crowd"]
-    found = visiting.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, result)
-    found = found.unionByName(in_sample).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+
+    def searched(queries: DataFrame) -> DataFrame:
+        visiting = queries.mapInArrow(visits, f"cell bigint, piece bigint, crowd bigint, {query_row}")
+        return visiting.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, result)
+
+    found = searched(bounded).checkpoint()
+    enough = found.groupBy("query_id").count().where(F.col("count") >= min(k + 1, total))
+    lacking = bounded.join(enough, bounded["asked_id"] == enough["query_id"], "left_anti").withColumn("least", F.lit(total))
+    if not lacking.isEmpty():
+        found = found.unionByName(searched(lacking)).distinct()
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     found = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1)
     named = (usable.where(wanted).distinct().withColumnRenamed("vec_id", "own_id").join(asked, "embedding")

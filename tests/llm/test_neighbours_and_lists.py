@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from sensorium.llm.neighbours import nearest_neighbours
+from sensorium.llm.neighbours import MultiIndex, nearest_neighbours
 from sensorium.llm.url_filter import covering_entries, judge_captures, validity_intervals
 
 
@@ -36,6 +36,17 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(queries)
 
 
+def test_queries_that_lack_neighbours_visit_every_cell(spark, monkeypatch):
+    """With a share of nothing, a query first sees a few cells only, which often hold fewer neighbours than it wants."""
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=8).astype("f4").tolist()) for i in range(3000)]
+    monkeypatch.setattr(MultiIndex, "_share", lambda self, sample, k: 0.0)
+    found = nearest_neighbours(_vectors(spark, rows), F.col("vec_id") % 100 == 0).collect()
+    matrix = np.array([v for _, v in rows], float)
+    near = {i: set(np.argsort(((matrix - matrix[i]) ** 2).sum(axis=1))[1:11].tolist()) for i in range(0, 3000, 100)}
+    assert len(found) == 300 and sum(r.vec_id in near[r.query_id] for r in found) > 200
+
+
 def test_few_vectors_are_all_found(spark):
     found = nearest_neighbours(_vectors(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])]), F.col("vec_id") == 0)
     assert [(r.rank, r.vec_id) for r in found.orderBy("rank").collect()] == [(1, 2), (2, 1)]
