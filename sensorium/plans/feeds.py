@@ -51,11 +51,13 @@ def feed_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_lag_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and publish hour: how long after their newest reading messages reached the topic."""
-    e = M.series_entries(_messages(spark, folder))
-    t = P.reading_time(F.col("time_key"))
-    newest = (e.where(t.isNotNull())
-              .groupBy(*MESSAGE_ID).agg(F.first("msg_key").alias("msg_key"),
-                                        F.first("published_at").alias("published_at"), F.max(t).alias("newest")))
+    parsed = P.parse_messages(_messages(spark, folder))
+    # Times are compared inside each message, so no row is made for each of its readings.
+    series = F.flatten(F.transform("records", lambda r: F.coalesce(F.map_values(r["data"]), F.array())))
+    keys = F.flatten(F.transform(series, lambda body: F.coalesce(F.map_keys(body["data"]), F.array().cast("array<string>"))))
+    newest = parsed.select(*MESSAGE_ID, "msg_key", "published_at",
+                           F.array_max(F.transform(keys, P.reading_time)).alias("newest")).where(F.col("newest").isNotNull())
+    newest = M.distinct_messages(newest)
     lag = (F.unix_micros("published_at") - F.unix_micros("newest")) / F.lit(1e6)
     return (newest.groupBy(F.col("msg_key").alias("feed"), F.date_trunc("hour", "published_at").alias("hour"))
             .agg(F.count("*").alias("messages"), F.avg(lag).alias("avg_lag_s"), F.max(lag).alias("max_lag_s")))
