@@ -74,3 +74,12 @@ def test_the_pipeline_keeps_clean_documents(spark, small, texts):
     assert len({r.doc_id for r in kept}) == len(kept) > len(texts) / 2
     leaked = {r.doc_id for r in decontaminate.leaks_in_documents(spark, small).collect()}
     assert not leaked & {r.doc_id for r in kept}
+
+
+def test_the_stage_report_adds_up(spark, small, texts):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.stage_report(spark, small).collect()
+    totals = [sum(r.documents for r in rows if r.stage_number == i) for i in range(6)]
+    assert totals[0] == len(texts) and totals == sorted(totals, reverse=True) and totals[-1] > 0
+    assert sum(r.bytes for r in rows if r.stage == "documents") == sum(len(text.encode()) for text in texts.values())
