@@ -30,17 +30,17 @@ def url_host(url: Column) -> Column:
 
 def covering_entries(url: Column, folders: int = 0) -> Column:
     """Every list entry that would cover a URL: its host, the domains above it, and the host with the first one to
-    ``folders`` folders of the path."""
+    ``folders`` parts of the path, of which the last can be a page."""
     host = url_host(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     if not folders:
         return domains
-    path = F.regexp_extract(F.trim(url), r"^[^/?#]*//[^/?#]*/([^?#]*/)", 1)
+    path = F.regexp_extract(F.trim(url), r"^[^/?#]*//[^/?#]*/([^?#]*)", 1)
     parts = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, folders)
     prefixes = F.transform(parts, lambda _, i: F.concat(
-        host, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i + 1), "/"), F.lit("/")))
+        host, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i + 1), "/")))
     return F.concat(domains, prefixes)
 
 
@@ -49,11 +49,13 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     it still is), from rows of ``list_name``, ``entry``, ``changed_at`` and ``listed``.
 
     A change holds until the entry's next one in that list. Of changes at the same time, a listing wins. Rows with a
-    null have no effect. Hosts are compared without case, paths with it. The next change is looked for within a period first and then among the first ones of later
+    null have no effect. Hosts are compared without case, paths with it. An entry names a host, a folder or a page; a scheme
+    before it and slashes after it make no difference. The next change is looked for within a period first and then among the first ones of later
     periods, so an entry that changes very often is spread over tasks.
     """
-    host = F.substring_index(F.trim("entry"), "/", 1)
-    entry = F.concat(F.lower(host), F.substr(F.trim("entry"), F.length(host) + 1))
+    place = F.regexp_replace(F.trim("entry"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//|/+$", "")
+    host = F.substring_index(place, "/", 1)
+    entry = F.concat(F.lower(host), F.substr(place, F.length(host) + 1))
     known = changes.select("list_name", entry.alias("entry"), "changed_at", "listed").dropna()
     known = known.groupBy("list_name", "entry", "changed_at").agg(F.max("listed").alias("listed"))
     known = known.withColumn("period", _period(F.col("changed_at")))
@@ -74,7 +76,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     judged once. Without any entry, nothing is blocked.
     """
     intervals = validity_intervals(changes).checkpoint()
-    bounds = intervals.agg(F.max(F.size(F.split("entry", "/")) - 2), F.max("active_from")).first()
+    bounds = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1), F.max("active_from")).first()
     folders = max(bounds[0] or 0, 0)
     newest = captures.agg(F.max("fetched_at")).first()[0]
     laid_out = intervals.where(F.col("active_from") <= F.lit(newest)).withColumn("period", F.explode(F.sequence(

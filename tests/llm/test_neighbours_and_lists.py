@@ -69,7 +69,7 @@ def _changes(spark, rows=CHANGES):
 
 def test_intervals(spark):
     found = {(r.entry, r.active_from, r.active_until) for r in validity_intervals(_changes(spark)).collect()}
-    assert found == {("bad.com", _day(10), _day(20)), ("bad.com", _day(200), None), ("ok.org/x/y/", _day(0), None),
+    assert found == {("bad.com", _day(10), _day(20)), ("bad.com", _day(200), None), ("ok.org/x/y", _day(0), None),
                      ("same.com", _day(5), None)}
 
 
@@ -89,7 +89,7 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
 
 def test_covering_entries(spark):
     row = spark.range(1).select(covering_entries(F.lit("http://a.b.c/d/e/f.html?g=/h/"), 2).alias("e")).first()
-    assert row.e == ["a.b.c", "b.c", "c", "a.b.c/d/", "a.b.c/d/e/"]
+    assert row.e == ["a.b.c", "b.c", "c", "a.b.c/d", "a.b.c/d/e"]
 
 
 def test_folders_are_compared_with_case(spark):
@@ -97,4 +97,13 @@ def test_folders_are_compared_with_case(spark):
     captures = spark.createDataFrame([(i, url, _day(3)) for i, url in enumerate(urls)],
                                      "page_id bigint, url string, fetched_at timestamp")
     found = judge_captures(captures, _changes(spark, [("games", " Ok.org/Games/", _day(0), True)])).collect()
-    assert {r.page_id: r.entries for r in found} == {0: ["ok.org/Games/"], 1: [], 2: []}
+    assert {r.page_id: r.entries for r in found} == {0: ["ok.org/Games"], 1: [], 2: ["ok.org/Games"]}
+
+
+def test_spellings_of_entries(spark):
+    urls = ["http://ok.org/games/x", "http://ok.org/games", "http://ok.org/page.html?q", "http://a.full.org/", "http://ok.org/gamesx"]
+    captures = spark.createDataFrame([(i, url, _day(3)) for i, url in enumerate(urls)],
+                                     "page_id bigint, url string, fetched_at timestamp")
+    entries = ["ok.org/games", "ok.org/page.html", "http://Full.org/"]
+    found = judge_captures(captures, _changes(spark, [("any", entry, _day(0), True) for entry in entries])).collect()
+    assert {r.page_id for r in found if r.blocked} == {0, 1, 2, 3}
