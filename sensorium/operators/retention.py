@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorium.operators.keys import content_key
 from sensorium.schema import FLAT_COLUMNS
-from sensorium.sources.archive import export_jsonl, generation_folder, generation_of
-from sensorium.sources.hot_table import HotTable, path_exists
+from sensorium.sources.archive import generation_folder, generation_of
+from sensorium.sources.hot_table import HotTable, has_data_files
 
 
 def sealed_generations(hot: HotTable) -> list[int]:
@@ -20,9 +20,8 @@ def sealed_generations(hot: HotTable) -> list[int]:
 def rollover(hot: HotTable, archive_root: str, generations: list[int] | None = None) -> DataFrame:
     """Archive each sealed generation to its own folder under ``archive_root``, then clear it.
 
-    Per generation: a folder without a ``_SUCCESS`` marker is a failed export and is
-    written anew; to a complete one, rows that it lacks are added, as later merges and
-    late batches bring them; only then is the generation cleared. A failure at any
+    Per generation: rows that its folder lacks are added, be it new, left by a failed
+    export or rewritten since; only then is the generation cleared. A failure at any
     point leaves the hot table untouched for every generation not yet exported, and
     a rerun finishes the work. Returns (generation, rows) for the generations
     handled, rows being the distinct rows exported.
@@ -33,17 +32,13 @@ def rollover(hot: HotTable, archive_root: str, generations: list[int] | None = N
     for g in gens:
         target = generation_folder(archive_root, g)
         rows = hot.read_stored().where(F.col("generation") == F.lit(g)).dropDuplicates(["key"])
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if has_data_files(spark, target):
             stored = archived_rows(spark, archive_root, g).select(content_key().alias("key"))
             late = rows.join(stored, "key", "left_anti").select(*FLAT_COLUMNS)
             if not late.isEmpty():
                 late.write.mode("append").json(target)
         else:
-            writer_mode = "overwrite" if path_exists(spark, target) else "errorifexists"
-            if writer_mode == "errorifexists":
-                export_jsonl(rows, target)
-            else:
-                rows.select(*FLAT_COLUMNS).write.mode("overwrite").json(target)
+            rows.select(*FLAT_COLUMNS).write.mode("append").json(target)
         hot.clear([g])
         done.append(g)
     counts = [(g,) for g in done]

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 KEY = ["name", "metric"]
 
 
-def hourly_means(readings: DataFrame) -> DataFrame:
-    """The mean value of each name and metric in each UTC hour. Readings stored twice count once, and values that are
-    null or no number are left out."""
+def period_means(readings: DataFrame, unit: str) -> DataFrame:
+    """The mean value of each name and metric in each UTC ``unit``, such as ``hour``, in a column of that name. Readings
+    stored twice count once, and values that are null or no number are left out."""
     once = readings.select(*KEY, "reading_time", "value").dropDuplicates([*KEY, "reading_time"])
     return (once.where(F.col("value").isNotNull() & ~F.isnan("value"))
-            .groupBy(*KEY, F.date_trunc("hour", "reading_time").alias("hour")).agg(F.avg("value").alias("value")))
+            .groupBy(*KEY, F.date_trunc(unit, "reading_time").alias(unit)).agg(F.avg("value").alias("value")))
+
+
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """The mean value of each name and metric in each UTC hour."""
+    return period_means(readings, "hour")
 
 
 def median(values: Column) -> Column:

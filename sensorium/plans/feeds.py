@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorium.operators import messages as M
 from sensorium.operators import parse as P
+from sensorium.operators.ingest_log import RANGE, in_ranges
 from sensorium.schema import MESSAGE_ID
 from sensorium.session import configure
 from sensorium.sources.tables import read_messages, read_table
@@ -108,24 +109,16 @@ def sampled_message_audit(spark: SparkSession, folder: str, fraction: float = 0.
     return M.distinct_messages(out).select("topic_partition", "msg_offset", "readable", "records")
 
 
-def ingest_latency(messages: DataFrame, commits: DataFrame, target_s: float = 5.0,
-                   offsets_per_slice: int = 4096) -> DataFrame:
+def ingest_latency(messages: DataFrame, commits: DataFrame, target_s: float = 5.0) -> DataFrame:
     """Per committed micro-batch, the seconds from a message's publishing to its commit, and how many took longer than
     ``target_s``.
 
-    A batch that ran again keeps its first commit. Offset ranges are cut into slices, so a message is compared only with
-    the ranges near its offset and not with all of its topic partition.
+    A batch that ran again keeps its first commit.
     """
     published = messages.groupBy(*MESSAGE_ID).agg(F.min("published_at").alias("published_at"))
     committed = (commits.groupBy("batch_id").agg(F.min("committed_at").alias("committed_at"))
                  .where(F.col("committed_at").isNotNull()))
-    taken = (commits.select("batch_id", "topic", "topic_partition", "from_offset", "until_offset").distinct()
-             .where(F.col("from_offset") < F.col("until_offset"))
-             .withColumn("slice", F.explode(F.sequence(F.floor(F.col("from_offset") / offsets_per_slice),
-                                                       F.floor((F.col("until_offset") - 1) / offsets_per_slice)))))
-    batches = (published.withColumn("slice", F.floor(F.col("msg_offset") / offsets_per_slice))
-               .join(taken, ["topic", "topic_partition", "slice"])
-               .where((F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset")))
+    batches = (in_ranges(published, commits.select("batch_id", *RANGE))
                .select("batch_id", *MESSAGE_ID, "published_at").distinct().join(committed, "batch_id"))
     latency = (F.unix_micros("committed_at") - F.unix_micros("published_at")) / F.lit(1e6)
     return batches.groupBy("batch_id", "committed_at").agg(

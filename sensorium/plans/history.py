@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorium.operators import alerts as AL
 from sensorium.operators import seasonal as SE
+from sensorium.operators.levels import level_segments
 from sensorium.session import configure, shared_root
 from sensorium.sources.tables import read_table
 
@@ -21,6 +22,12 @@ def seasonal_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return SE.unusual_hours(_hourly(spark, folder))
 
 
+def level_shifts(spark: SparkSession, folder: str, least_days: int = 7) -> DataFrame:
+    """Lasting changes in the level of a sensor's readings, as left by a move, a repair or a lost calibration."""
+    configure(spark)
+    return level_segments(read_table(spark, folder, "reading_history"), least_days)
+
+
 def week_ahead_forecast(spark: SparkSession, folder: str, cut: str = "2024-02-26 00:00:00") -> DataFrame:
     """A forecast of the week from ``cut``, for every hour that can be compared with the hour a week before."""
     hourly = _hourly(spark, folder)

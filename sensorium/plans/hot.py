@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sensorium.operators import keys as K
 from sensorium.operators import retention
 from sensorium.operators.parse import number_value
+from sensorium.operators.recovery import rebuild_hot_table
+from sensorium.operators.withdrawal import withdraw
 from sensorium.schema import DECLARED_METRICS, FLAT_COLUMNS
 from sensorium.session import configure, scratch_path
 from sensorium.sources import archive as A
@@ -225,6 +227,25 @@ def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
             .select("generation", "lines", F.col("bad_lines").cast("long"), "distinct_rows", "files"))
 
 
+def source_withdrawal(spark: SparkSession, folder: str, providers: tuple[str, ...] = ("volunteer",)) -> DataFrame:
+    """Remove all stored data of providers who withdraw it, and report what each store and generation lost."""
+    table = copy_into_new_table(spark, hot_rows(spark, folder), "withdrawal-hot")
+    archive = scratch_path(spark, "withdrawal-archive")
+    (read_table(spark, folder, "archive_lines")
+     .select(F.col("line").alias("value"), A.generation_of(F.col("archive_path")).alias("generation"))
+     .write.partitionBy("generation").text(archive))
+    return withdraw(table, archive, list(providers), scratch_path(spark, "withdrawal"))
+
+
+def hot_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every generation of a lost hot table from the topic and the ingest log, and read it back."""
+    configure(spark)
+    table = HotTable(spark, scratch_path(spark, "rebuilt"))
+    rebuild_hot_table(read_messages(spark, folder), read_table(spark, folder, "ingest_commits"), table,
+                      scratch_path(spark, "rebuilt-unreadable"))
+    return table.read_with_generation()
+
+
 def hot_archive_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Rows stored both in the hot table and in the archive, as an interrupted rollover leaves."""
     hot = (hot_rows(spark, folder).groupBy(*FLAT_COLUMNS).agg(F.min("generation").alias("hot_generation")))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from sensorium.functions.payload import is_one_value
 from sensorium.operators.spread import spread_by_size
 from sensorium.schema import FLAT_COLUMNS, MISSING
+from sensorium.sources.hot_table import list_children
 
 _LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLAT_COLUMNS])
 
@@ -54,12 +55,27 @@ def generation_folder(root: str, generation: int) -> str:
     return f"{root.rstrip('/')}/generation={int(generation)}"
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every part file under the archive root, with its file path."""
-    return (spark.read.text(f"{root.rstrip('/')}/generation=*/part-*")
+def read_lines(spark: SparkSession, root: str, generations: list[int] | None = None) -> DataFrame:
+    """Every line of every part file of the generations (default: all) under the archive root, with its file path."""
+    folders = [f"{root.rstrip('/')}/generation=*"] if generations is None else [generation_folder(root, g) for g in generations]
+    return (spark.read.text([f"{folder}/part-*" for folder in folders])
             .select(F.col("_metadata.file_path").alias("archive_path"), F.col("value").alias("line")))
 
 
+def replace_generations(spark: SparkSession, root: str, kept: str, generations: list[int]) -> None:
+    """Put the lines stored under ``kept``, by generation, in place of those of the archive's ``generations``.
+
+    A generation of which nothing is kept becomes a folder with an empty file. Doing it again changes nothing.
+    """
+    full = {name for name in list_children(spark, kept) if name.startswith("generation=")}
+    if full:
+        (spark.read.schema("value string, generation bigint").text(kept)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("generation").text(root))
+    for generation in generations:
+        if f"generation={generation}" not in full:
+            spark.createDataFrame([], "value string").write.mode("overwrite").text(generation_folder(root, generation))
+
+
 def compact_archive(spark: SparkSession, root: str, staging: str, quarantine: str,
                     rows_per_file: int = 5_000_000) -> None:
     """Rewrite every archived generation as its distinct readable rows.

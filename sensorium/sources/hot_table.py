@@ -23,7 +23,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,15 +219,18 @@ class HotTable:
         return batch.join(stored.select("generation", "key"), ["generation", "key"], "left_anti")
 
     def merge_rows(self, rows: DataFrame, files_per_generation: int | None = None,
-                   generations: list[int] | None = None) -> None:
+                   generations: list[int] | None = None, balanced: bool = False) -> None:
         """Append rows (22 columns and generation) that the table does not hold yet.
 
         Idempotent: merging the same rows again, or retrying after a failure, adds
-        nothing that is already stored.
+        nothing that is already stored. ``balanced`` brings each generation together in files of
+        even size, which suits a merge into many generations at once.
         """
         new = self.new_rows(rows, generations).select(*FLAT_COLUMNS, "key", "generation")
         if files_per_generation:
             new = new.repartition(files_per_generation, "generation", "key")
+        if balanced:
+            new = new.hint("rebalance", F.col("generation"))
         self._append(new)
 
     def _append(self, rows: DataFrame) -> None:
@@ -270,6 +273,21 @@ class HotTable:
         for g in generations:
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (generation={g}) SELECT {_NO_VALUES} WHERE false")
 
+    def remove(self, condition: Column) -> None:
+        """Remove every row that meets ``condition``, and leave no file that holds one.
+
+        Only generations with such rows are rewritten, their other rows as they are, repeats included. Readers find the
+        old rows or the new ones. Nothing may be merged meanwhile.
+        """
+        met = F.coalesce(condition, F.lit(False))
+        chosen = [row[0] for row in self.read_stored().where(met).select("generation").distinct().collect()]
+        if chosen:
+            version = self._next_version()
+            (self.read_stored().where(F.col("generation").isin(chosen) & ~met)
+             .write.partitionBy("generation").parquet(f"{self.path}/_versions/v={version}"))
+            self._set_versions(chosen, version)
+        self.empty_replaced()
+
     def empty_replaced(self) -> None:
         """Overwrite with no rows the files that a rewrite or a clearing has replaced."""
         current = self.versions()
