@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import random
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -148,3 +149,27 @@ def test_connected_sites_resolve_long_chains(spark):
     links = spark.createDataFrame([(names[i], names[i + 1]) for i in range(299)], "name_a string, name_b string")
     got = {(r.name, r.site, r.site_size) for r in spatial.connected_sites(pos, links).collect()}
     assert got == {(n, "n0000", 300) for n in names[:300]} | {("z", "z", 1)}
+
+
+def test_crowded_points_and_cells(spark):
+    # Made-up positions: 2,000 names at one point, 200 spread over some 60 m around it, two far away and one on its own.
+    random.seed(3)
+    places = {f"p{i:04d}": (-1.61, 54.97) for i in range(2000)}
+    places |= {f"q{i:03d}": (-1.61 + random.uniform(0, 1e-3), 54.97 + random.uniform(0, 5e-4)) for i in range(200)}
+    places |= {"a": (0.0, 0.0), "b": (0.0, 0.0003), "c": (170.0, -80.0)}
+    pos = spatial.positions(spark.createDataFrame([(n, f"[{x!r}, {y!r}]") for n, (x, y) in places.items()],
+                                                  "name string, coordinates string")).checkpoint()
+    links = spatial.site_links(pos, 50.0).checkpoint()
+    assert links.count() < 2 * len(places)
+    sites = {r.name: r.site for r in spatial.connected_sites(pos, links).collect()}
+    all_pairs = spatial.pairs_within(pos.where("name NOT LIKE 'p%' OR name = 'p0000'"), 50.0)
+    expected = {r.name: r.site for r in spatial.connected_sites(pos, all_pairs).collect()}
+    assert all(sites[n] == (sites["p0000"] if n[0] == "p" else expected[n]) for n in places)
+
+    found = {(r.name, r.rank): r.neighbour for r in spatial.nearest(pos, 3).collect()}
+    assert len(found) == 3 * len(places)
+    assert [found["p0001", i] for i in (1, 2, 3)] == ["p0000", "p0002", "p0003"]
+    assert [found["p1999", i] for i in (1, 2, 3)] == ["p0000", "p0001", "p0002"]
+    for name in ["a", "b", "c", *(f"q{i:03d}" for i in range(0, 200, 20))]:
+        near = sorted((_dist(places[name], place), other) for other, place in places.items() if other != name)
+        assert [found[name, i] for i in (1, 2, 3)] == [other for _, other in near[:3]]
