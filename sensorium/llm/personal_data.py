@@ -9,7 +9,9 @@ characters that it stands for, so what is found in the normalised text is report
 from __future__ import annotations
 
 import hashlib
+import html
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
@@ -131,8 +133,13 @@ class Traced:
 
 #: Cyrillic and Greek letters that look like Latin ones, and the letters they look like.
 _LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧονα", "ABEKMHOPCTXaeopcyxijsdgABEZHIKMNOPTYXova"))
-#: Full-width forms stand in the order of ASCII, from ! to ~.
-_LOOK_ALIKES |= {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)}
+#: Full-width, circled and mathematical forms of ASCII characters, and the digits of all scripts.
+for _character in map(chr, range(0x80, 0x20000)):
+    _form, _, _code = unicodedata.decomposition(_character).partition(" ")
+    if unicodedata.category(_character) == "Nd":
+        _LOOK_ALIKES[_character] = str(unicodedata.digit(_character))
+    elif _form in ("<wide>", "<circle>", "<font>") and " " not in _code and int(_code, 16) < 0x80:
+        _LOOK_ALIKES[_character] = chr(int(_code, 16))
 #: Full stops, at signs, hyphens and spaces of other scripts and widths.
 _LOOK_ALIKES |= {"\u3002": ".", "\u2024": ".", "\ufe52": ".", "\ufe6b": "@", "\u2010": "-", "\u2011": "-",
                  "\u2013": "-", "\u2212": "-", "\u00a0": " "}
@@ -168,17 +175,30 @@ _ENDINGS = "|".join("""
 #: Endings that are English words too. After "point" they go on with a sentence, as in "at this point it".
 _WORD_ENDINGS = ("ad|am|as|at|be|by|do|id|in|is|it|me|my|no|so|to|us|"
                  "club|cloud|live|name|news|online|pro|shop|site|store|top|world")
-_PLAIN_DOT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto)\s+)"
-_POINT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+)"
+_MARKED_DOT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*|_(?:dot|punkt|punto|point)_"
+_PLAIN_DOT = rf"(?:{_MARKED_DOT}|\s+(?:dot|punkt|punto)\s+)"
+_POINT = rf"(?:{_MARKED_DOT}|\s+(?:dot|punkt|punto|point)\s+)"
 _HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_POINT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
 #: Four digit words or more in a row, as numbers are read out, with "plus" before them or "dot" among them.
 _SPELLED = re.compile(rf"\b(?:{_PLUS}[\s-]+)?{_WORD}(?:(?:[\s,-]+|{_POINT}){_WORD}){{3,}}\b", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"(?P<plus>{_PLUS})|(?P<digit>{_WORD})|(?P<point>dot|punkt|punto|point)|.", re.IGNORECASE | re.DOTALL)
-#: An address with "at" in brackets, or with "at" and "dot" as words of their own.
+#: The @ sign as it is read out in English and German, Spanish, and French.
+_AT = "at|arroba|arobase"
+#: An address with "at" in brackets or between underscores, or with "at" and "dot" as words of their own.
 _WRITTEN = re.compile(
-    rf"(?<=[A-Za-z0-9_%+-])(?:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}|\.)[A-Za-z0-9])"
-    rf"|\s+at\s+(?={_HOST}{_POINT}(?:{_ENDINGS})\b|(?!(?:the|a|this|that|each|every|one)\s){_HOST}{_PLAIN_DOT}(?:{_WORD_ENDINGS})\b))",
+    rf"(?<=[A-Za-z0-9_%+-])(?:(?:\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|_(?:{_AT})_)"
+    rf"(?=[A-Za-z0-9-]{{1,63}}(?:{_POINT}|\.)[A-Za-z0-9])"
+    rf"|\s+(?P<word>{_AT})\s+(?={_HOST}{_POINT}(?:{_ENDINGS})\b|(?!(?:the|a|this|that|each|every|one)\s){_HOST}{_PLAIN_DOT}(?:{_WORD_ENDINGS})\b))",
     re.IGNORECASE)
+#: Words before "at" that belong to a sentence and name no mailbox.
+_NO_MAILBOX = frozenset("""am are be been being is was were i he her him it me she them they us we you
+    arrived lived looked met sat stayed stood stopped worked""".split())
+_LAST_WORD = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+#: Four numbers with dots between them, some of them written out or in brackets.
+_WRITTEN_IP = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{_POINT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE)
+_ANY_POINT = re.compile(_POINT, re.IGNORECASE)
+#: Characters written as HTML does: by number, or the names of those that addresses are made of.
+_ENTITY = re.compile(r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|lowbar|hyphen|plus);")
 _DOT = re.compile(rf"(?<=[A-Za-z0-9]){_POINT}(?=[A-Za-z0-9])", re.IGNORECASE)
 #: Stretches of an address around its @, in which written dots are undone.
 _AROUND_AT = re.compile(rf"[A-Za-z0-9_%+-]{{1,64}}(?:(?:{_POINT}|\.)[A-Za-z0-9_%+-]{{1,64}}){{0,4}}@"
@@ -191,12 +211,24 @@ def _spoken(match: re.Match) -> str:
     return "".join({"plus": "+", "point": "."}.get(kind) or _DIGIT_WORDS[word.lower()] for kind, word in kinds if kind)
 
 
+def _at_sign(match: re.Match) -> str:
+    """An @ for a written-out "at", unless the word before it shows that it is part of a sentence."""
+    if match["word"]:
+        before = _LAST_WORD.search(match.string[max(0, match.start() - 16):match.start()])
+        if before and before[0].lower() in _NO_MAILBOX:
+            return match[0]
+    return "@"
+
+
 def normalised(text: str) -> Traced | None:
     """The text without disguises, or None if it shows none."""
     traced = Traced(text)
-    if not text.isascii():
+    if "&" in text:
+        traced = traced.rewrite(_ENTITY, lambda m: html.unescape(m[0]))
+    if not traced.text.isascii():
         traced = traced.rewrite(_ALIKE, lambda m: _LOOK_ALIKES[m[0]]).rewrite(_UNSEEN, lambda m: "")
-    traced = traced.rewrite(_SPELLED, _spoken).rewrite(_WRITTEN, lambda m: "@")
+    traced = traced.rewrite(_SPELLED, _spoken).rewrite(_WRITTEN, _at_sign)
+    traced = traced.rewrite(_WRITTEN_IP, lambda m: _ANY_POINT.sub(".", m[0]))
     if "@" in traced.text:
         around = [m.span() for m in _AROUND_AT.finditer(traced.text)]
         if any(_DOT.search(traced.text, *span) for span in around):
