@@ -133,8 +133,8 @@ class Traced:
 
 #: Cyrillic and Greek letters that look like Latin ones, and the letters they look like.
 _LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧονα", "ABEKMHOPCTXaeopcyxijsdgABEZHIKMNOPTYXova"))
-#: Full-width, circled and mathematical forms of ASCII characters, and the digits of all scripts.
-for _character in map(chr, range(0x80, 0x20000)):
+#: Full-width, circled and mathematical forms of ASCII characters, and the digits of other scripts.
+for _character in map(chr, [*range(0x80, 0x10000), *range(0x1D400, 0x1D800)]):
     _form, _, _code = unicodedata.decomposition(_character).partition(" ")
     if unicodedata.category(_character) == "Nd":
         _LOOK_ALIKES[_character] = str(unicodedata.digit(_character))
@@ -151,7 +151,8 @@ _DIGIT_WORDS = {word: str(digit) for digit, words in enumerate([
     "four quatre vier cuatro", "five cinq fünf fuenf funf cinco", "six sechs seis", "seven sept sieben siete",
     "eight huit acht ocho", "nine neuf neun nueve"]) for word in words.split()}
 
-_ALIKE = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}]")
+#: The mathematical forms stand as one range: outside the first 65,536 characters, a set is searched one by one.
+_ALIKE = re.compile(f"[{re.escape(''.join(c for c in _LOOK_ALIKES if c < chr(0x10000)))}\U0001d400-\U0001d7ff]")
 _UNSEEN = re.compile(f"[{_INVISIBLE}]+")
 
 
@@ -226,7 +227,7 @@ def normalised(text: str) -> Traced | None:
     if "&" in text:
         traced = traced.rewrite(_ENTITY, lambda m: html.unescape(m[0]))
     if not traced.text.isascii():
-        traced = traced.rewrite(_ALIKE, lambda m: _LOOK_ALIKES[m[0]]).rewrite(_UNSEEN, lambda m: "")
+        traced = traced.rewrite(_ALIKE, lambda m: _LOOK_ALIKES.get(m[0], m[0])).rewrite(_UNSEEN, lambda m: "")
     traced = traced.rewrite(_SPELLED, _spoken).rewrite(_WRITTEN, _at_sign)
     traced = traced.rewrite(_WRITTEN_IP, lambda m: _ANY_POINT.sub(".", m[0]))
     if "@" in traced.text:
