@@ -4,6 +4,7 @@ All payloads here are made up for the tests.
 """
 
 import json
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -185,3 +186,20 @@ def test_stored_spelling_past_nested_objects(spark):
     out = spark.createDataFrame([(value,)], "value string").select(repair_json(F.col("value"))).first()[0]
     read = json.loads(out)["source"]
     assert (read["third_party"], read["document"], read["a"]["third_party"]) == ("False", "None", True)
+
+
+def test_time_to_read_a_payload_grows_with_its_length(spark):
+    """One message of 40,000 strings and numbers takes seconds. A look at the whole text for each would take minutes."""
+    series = ", ".join(f"u'reading {i} of \\xb0C': {i}.50" for i in range(40_000))
+    value = BASE.replace("u'2017-09-01 00:39:31': 11.7", series)
+    began = time.monotonic()
+    got, _ = _flat(spark, [value])
+    assert time.monotonic() - began < 20
+    assert got[0]["Temperature"] == "39999.50"
+
+
+def test_literals_and_quotes_are_told_from_those_in_texts(spark):
+    record = {"a": 'say "True", "None": 5, and "10L"', "b": "it's", "c": "x: 5, y: None}", "d": '"', "e": "\\", "f": 'u"', "g": "Menu"}
+    text = ("[{'big': 10L, 'list': [10L, True, None, -2], 'no': False, " + repr(record)[1:-1] + ", u'h': u'\\\\', u'i': u'\"\\'\"'}]")
+    out = spark.createDataFrame([(text,)], "value string").select(repair_json(F.col("value"))).first()[0]
+    assert json.loads(out) == [{"big": 10, "list": [10, True, None, -2], "no": False, **record, "h": "\\", "i": "\"'\""}]
